@@ -33,3 +33,18 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, folder, query, sql):
     root = os.path.join(data_dir, folder)
     assert_same(query(spark, root), root, sql)
+
+
+from dispensary.operators import checks
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_references_matches_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same(checks.check_references(spark, root), root, checks.CHECK_REFERENCES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_unique_matches_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same(checks.check_unique(spark, root), root, checks.CHECK_UNIQUE_SQL)
