@@ -52,15 +52,16 @@ def invoice_facts(db: Tables) -> DataFrame:
     )
 
 
-def run_balances(facts: DataFrame) -> DataFrame:
+def run_balances(facts: DataFrame, order: str = "invoice_no") -> DataFrame:
     """Add prev_balance, total_amt_to_pay, net_total and curr_balance to invoice facts.
 
-    ``facts`` needs customer_id, invoice_no, amount, discount, paid and opening.
+    ``facts`` needs customer_id, the ``order`` column, amount, discount, paid
+    and opening (the balance before the first row).
     """
-    ordered = Window.partitionBy("customer_id").orderBy("invoice_no")
+    ordered = Window.partitionBy("customer_id").orderBy(order)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     delta = F.col("amount") - F.col("discount") - F.col("paid")
-    segment = Window.partitionBy("customer_id", "_segment").orderBy("invoice_no").rowsBetween(
+    segment = Window.partitionBy("customer_id", "_segment").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     base = F.when(F.col("_segment") == 0, F.coalesce(F.col("opening"), F.lit(0))).otherwise(F.lit(0))
