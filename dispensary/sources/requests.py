@@ -121,7 +121,7 @@ def requests(db: Tables, paths: Iterable[str]) -> DataFrame:
 
 def field(name: str, fields: str = "fields") -> Column:
     """First value of a key, NULL when absent."""
-    return F.element_at(F.filter(F.col(fields), lambda f: f["name"] == F.lit(name)), 1)["value"]
+    return F.try_element_at(F.filter(F.col(fields), lambda f: f["name"] == F.lit(name)), F.lit(1))["value"]
 
 
 def field_values(name: str, fields: str = "fields") -> Column:
