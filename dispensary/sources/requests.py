@@ -73,7 +73,11 @@ def _form_fields(body: Column) -> tuple[Column, Column]:
 
 def decode_bodies(log: DataFrame) -> DataFrame:
     """seq, path, ts, status and sorted fields for every distinct POST log row."""
-    posts = log.where(F.col("http_method") == "POST").dropDuplicates(["log_id"])
+    return decode_posts(log.where(F.col("http_method") == "POST").dropDuplicates(["log_id"]))
+
+
+def decode_posts(posts: DataFrame) -> DataFrame:
+    """Decode POST log rows as they come (no de-duplication); works on streams too."""
     body = F.col("body")
     json_ok, json_fields = _json_fields(body)
     form_ok, form_fields = _form_fields(body)
