@@ -54,3 +54,38 @@ def test_request_quota_stream_equals_batch(spark, sf, split_source):
     # Windows still open when the data ends are only written once a later row closes them.
     assert set(got) <= set(want)
     assert len(got) >= len(want) - 50
+
+
+def test_stock_stream_equals_batch(spark, sf, split_source):
+    from dispensary.sources.tables import Tables
+    from dispensary.streaming import stock_stream
+
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    db = Tables.open(spark, sf)
+    stock_stream.stock_stream(spark, split_source, db, os.path.join(run, "out"), os.path.join(run, "ckpt"), files_per_batch=1)
+    cols = ["seq", "kind", "outcome", "remaining"]
+    got = _rows(stock_stream.read_moves(spark, os.path.join(run, "out")), cols)
+    want = _rows(stock_stream.stock_movements(spark, sf), cols)
+    assert got == want
+    assert all(r[3] is None or r[3] >= 0 for r in got)
+
+
+def test_decode_stream_equals_batch_with_reshipped_rows(spark, sf, split_source):
+    from dispensary.sources.requests import decode_change_requests
+    from dispensary.streaming import decode_stream
+
+    # ship the second third of the log again, as a fourth file
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for name in sorted(os.listdir(split_source)):
+        if name.startswith("activity_log"):
+            os.symlink(os.path.join(split_source, name), os.path.join(src, name))
+    os.symlink(os.path.join(split_source, "activity_log002.parquet"), os.path.join(src, "activity_log004.parquet"))
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    out, rej, ckpt = (os.path.join(run, n) for n in ("out", "rej", "ckpt"))
+    decode_stream.decode_stream(spark, src, out, rej, ckpt, files_per_batch=1)
+    decode_stream.decode_stream(spark, src, out, rej, ckpt, files_per_batch=1)
+    got = decode_stream.read_decoded(spark, out, rej)
+    want = decode_change_requests(spark, sf)
+    assert got.count() == want.count()
+    assert got.select("seq").distinct().count() == got.count()
+    assert got.exceptAll(want).count() == 0
