@@ -9,6 +9,7 @@ sums) rather than a row-at-a-time loop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,3 +52,86 @@ def write_tables(tables: dict[str, DataFrame], out: str) -> None:
 
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(os.path.join(out, f"{name}.parquet"))
+
+
+def decide_in_rounds(
+    candidates: DataFrame,
+    stored: DataFrame,
+    entity: str,
+    tracked: list[str],
+    keys: dict[str, tuple[Callable[[dict[str, Column]], Column], list[str]]],
+) -> DataFrame:
+    """Decide edits that must keep keys unique across entities, in request order.
+
+    ``candidates`` has seq, ``entity`` and ``new_<col>`` for every tracked
+    column (NULL keeps the current value). ``stored`` has the entity and the
+    tracked columns. ``keys`` maps each unique key to a function deriving it
+    from tracked values and the columns it is made of. A request is rejected
+    when a key it sets (one of its columns is given) is held by another
+    entity at that moment.
+
+    Requests are decided in rounds. A request is ready when no earlier
+    undecided request shares its entity, a key it would take, or a key its
+    entity holds now; all ready requests are decided together against the
+    current values, which are kept as an overlay of the entities changed so
+    far. Each round decides at least the earliest request. Returns seq,
+    accepted and the ``after_<col>`` values of every candidate.
+    """
+    from dispensary.functions.ids import stable
+
+    spark = candidates.sparkSession
+    schema = stored.select(entity, *tracked).schema
+    overlay = spark.createDataFrame([], schema)
+    pending = stable(candidates)
+    decided = []
+    while pending.limit(1).count() > 0:
+        current = stored.select(entity, *tracked).join(overlay.select(entity), entity, "left_anti").unionByName(overlay)
+        cur = current.select(entity, *[F.col(t).alias(f"cur_{t}") for t in tracked])
+        rows = pending.join(cur, entity, "left")
+        after = {t: F.coalesce(F.col(f"new_{t}"), F.col(f"cur_{t}")) for t in tracked}
+        before = {t: F.col(f"cur_{t}") for t in tracked}
+        rows = rows.select(
+            "*",
+            *[v.alias(f"after_{t}") for t, v in after.items()],
+            *[fn(after).alias(f"key_{k}") for k, (fn, _) in keys.items()],
+            *[fn(before).alias(f"held_{k}") for k, (fn, _) in keys.items()],
+        )
+        tokens = [F.concat(F.lit("e:"), F.col(entity).cast("string"))]
+        for k in keys:
+            tokens.append(F.concat(F.lit(f"{k}:"), F.col(f"key_{k}")))
+            tokens.append(F.concat(F.lit(f"{k}:"), F.col(f"held_{k}")))
+        touched = rows.select("seq", F.explode(F.array_compact(F.array(*tokens))).alias("_token"))
+        first = touched.groupBy("_token").agg(F.min("seq").alias("_first"))
+        blocked = touched.join(first, "_token").where(F.col("_first") < F.col("seq")).select("seq").distinct()
+        ready = stable(rows.join(blocked, "seq", "left_anti"))
+        clashes = None
+        for k, (fn, sources) in keys.items():
+            holders = current.select(F.col(entity).alias("_holder"), fn({t: F.col(t) for t in tracked}).alias("_held"))
+            sets_key = F.lit(False)
+            for t in sources:
+                sets_key = sets_key | F.col(f"new_{t}").isNotNull()
+            hit = (
+                ready.where(F.col(f"key_{k}").isNotNull() & sets_key)
+                .join(holders, F.col(f"key_{k}") == F.col("_held"), "inner")
+                .where(~F.col("_holder").eqNullSafe(F.col(entity)))
+                .select("seq")
+            )
+            clashes = hit if clashes is None else clashes.unionByName(hit)
+        clashes = clashes.distinct().withColumn("_clash", F.lit(True))
+        judged = stable(
+            ready.join(clashes, "seq", "left").select(
+                "seq", entity, F.col("_clash").isNull().alias("accepted"), *[f"after_{t}" for t in tracked]
+            )
+        )
+        decided.append(judged)
+        accepted = judged.where("accepted").select(entity, *[F.col(f"after_{t}").alias(t) for t in tracked])
+        overlay = stable(overlay.join(accepted.select(entity), entity, "left_anti").unionByName(accepted))
+        pending = stable(pending.join(judged.select("seq"), "seq", "left_anti"))
+    if not decided:
+        return spark.createDataFrame(
+            [], "seq bigint, accepted boolean, " + ", ".join(f"after_{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != entity)
+        )
+    out = decided[0]
+    for part in decided[1:]:
+        out = out.unionByName(part)
+    return out.drop(entity)
