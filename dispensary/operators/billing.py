@@ -52,38 +52,106 @@ def invoice_facts(db: Tables) -> DataFrame:
     )
 
 
-def run_balances(facts: DataFrame, order: str = "invoice_no") -> DataFrame:
+def _blocks(facts: DataFrame, order: str, blocks: int) -> DataFrame:
+    """Cut rows into ordered blocks of the ``order`` column, at its approximate quantiles.
+
+    Blocks split a heavy customer's history into pieces that are scanned in
+    parallel; only the carried balance crosses block boundaries.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = facts.select(F.col(order).cast("double").alias("_o")).approxQuantile("_o", probs, 0.001) if probs else []
+    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
+    if len(splits) < 3:
+        return facts.withColumn("_block", F.lit(0))
+    with_key = facts.withColumn("_o", F.col(order).cast("double"))
+    return (
+        Bucketizer(splits=splits, inputCol="_o", outputCol="_block", handleInvalid="keep")
+        .transform(with_key)
+        .withColumn("_block", F.col("_block").cast("int"))
+        .drop("_o")
+    )
+
+
+def run_balances(facts: DataFrame, order: str = "invoice_no", blocks: int | None = None) -> DataFrame:
     """Add prev_balance, total_amt_to_pay, net_total and curr_balance to invoice facts.
 
     ``facts`` needs customer_id, the ``order`` column, amount, discount, paid
-    and opening (the balance before the first row).
+    and opening (the balance before the first row). The balance is
+    ``opening + running sum of (amount - discount - paid)``, restarted from 0
+    after every row whose delta is NULL (that row's balance is NULL).
+
+    Two levels: each (customer, block) is scanned on its own, then a scan over
+    the per-block summaries (a handful of rows per customer) gives the balance
+    carried into each block. No window ever holds a customer's whole history.
     """
-    ordered = Window.partitionBy("customer_id").orderBy(order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    delta = F.col("amount") - F.col("discount") - F.col("paid")
-    segment = Window.partitionBy("customer_id", "_segment").orderBy(order).rowsBetween(
+    spark = facts.sparkSession
+    if blocks is None:
+        blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = _blocks(facts, order, max(blocks, 1)).withColumn(
+        "_delta", F.col("amount") - F.col("discount") - F.col("paid")
+    ).withColumn("_reset", F.col("_delta").isNull().cast("int"))
+
+    key = ["customer_id", "_block"]
+    upto = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_seg", F.sum("_reset").over(upto))
+    within = Window.partitionBy(*key, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_run", F.sum("_delta").over(within)).withColumn(
+        "_pos", F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    )
+
+    summary = rows.groupBy(*key).agg(
+        F.max("_seg").alias("_resets"),
+        F.coalesce(F.sum("_delta"), F.lit(0)).alias("_sum"),
+        F.coalesce(F.max_by("_run", "_pos"), F.lit(0)).alias("_tail"),
+        F.max_by("_reset", "_pos").alias("_ends_null"),
+        F.first("opening").alias("_opening"),
+    )
+    by_block = Window.partitionBy("customer_id").orderBy("_block")
+    upto_block = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = summary.withColumn("_bseg", F.sum(F.when(F.col("_resets") > 0, 1).otherwise(0)).over(upto_block))
+    seg_window = Window.partitionBy("customer_id", "_bseg").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    base = F.when(F.col("_segment") == 0, F.coalesce(F.col("opening"), F.lit(0))).otherwise(F.lit(0))
-    balance = F.when(F.col("_delta").isNull(), F.lit(None)).otherwise(base + F.col("_run"))
+    # Balance (NULL read as 0) after each block: the opening, or the tail after the block
+    # segment's first reset, plus the sums of the reset-free blocks since.
+    seg_start = F.first(
+        F.when(F.col("_bseg") == 0, F.coalesce(F.col("_opening"), F.lit(0)) + F.col("_sum")).otherwise(F.col("_tail"))
+    ).over(seg_window)
+    later = F.sum(F.col("_sum")).over(seg_window) - F.first("_sum").over(seg_window)
+    summary = summary.withColumn("_carry_out", seg_start + F.coalesce(later, F.lit(0)))
+    summary = summary.select(
+        *key,
+        F.lag("_carry_out").over(by_block).alias("_carry_in"),
+        F.lag("_ends_null").over(by_block).alias("_prev_ends_null"),
+        F.row_number().over(by_block).alias("_block_rank"),
+    )
+    rows = rows.join(summary, key, "left")
+    carry = F.when(F.col("_block_rank") == 1, F.coalesce(F.col("opening"), F.lit(0))).otherwise(
+        F.coalesce(F.col("_carry_in"), F.lit(0))
+    )
+    balance = F.when(F.col("_delta").isNull(), F.lit(None)).otherwise(
+        F.when(F.col("_seg") == 0, carry).otherwise(F.lit(0)) + F.col("_run")
+    )
+    rows = rows.withColumn("curr_balance", balance.cast(BALANCE))
+    first_of_block_prev = F.when(F.col("_block_rank") == 1, F.col("opening")).otherwise(
+        F.when(F.col("_prev_ends_null") == 1, F.lit(None)).otherwise(F.col("_carry_in"))
+    )
+    prev = F.when(F.col("_pos") == 1, first_of_block_prev).otherwise(
+        F.lag("curr_balance").over(Window.partitionBy(*key).orderBy(order))
+    )
     out = (
-        facts.withColumn("_delta", delta)
-        .withColumn("_segment", F.sum(F.col("_delta").isNull().cast("int")).over(upto))
-        .withColumn("_run", F.sum("_delta").over(segment))
-        .withColumn("curr_balance", balance.cast(BALANCE))
-        .withColumn(
-            "prev_balance",
-            F.when(F.row_number().over(ordered) == 1, F.col("opening"))
-            .otherwise(F.lag("curr_balance").over(ordered))
-            .cast(BALANCE),
-        )
+        rows.withColumn("prev_balance", prev.cast(BALANCE))
         .withColumn(
             "total_amt_to_pay",
             (F.col("amount") + F.coalesce(F.col("prev_balance"), F.lit(0))).cast(BALANCE),
         )
         .withColumn("net_total", (F.col("total_amt_to_pay") - F.col("discount")).cast(BALANCE))
     )
-    return out.drop("_delta", "_segment", "_run")
+    return out.drop(
+        "_block", "_delta", "_reset", "_seg", "_run", "_pos", "_carry_in", "_prev_ends_null", "_block_rank"
+    )
 
 
 def ledger(db: Tables) -> DataFrame:

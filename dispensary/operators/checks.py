@@ -29,6 +29,7 @@ REQUIRED_FIELDS = {
         "medicine_expiry_date",
     ],
     "/admin/medicines/edit": [
+        "medicine_id",
         "medicine_name",
         "medicine_composition",
         "medicine_price",

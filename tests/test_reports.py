@@ -48,3 +48,12 @@ def test_check_references_matches_sql(spark, data_dir, folder):
 def test_check_unique_matches_sql(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     assert_same(checks.check_unique(spark, root), root, checks.CHECK_UNIQUE_SQL)
+
+
+@pytest.mark.parametrize("blocks", [1, 3, 16])
+def test_ledger_is_independent_of_block_count(spark, data_dir, blocks):
+    root = os.path.join(data_dir, "odd")
+    db = billing.tables_of(spark, root)
+    cols = ["invoice_no", "customer_id", "prev_balance", "total_amt_to_pay", "net_total", "curr_balance"]
+    got = billing.run_balances(billing.invoice_facts(db), blocks=blocks).select(*cols)
+    assert_same(got, root, billing.BALANCE_LEDGER_SQL)
