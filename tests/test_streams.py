@@ -89,3 +89,11 @@ def test_decode_stream_equals_batch_with_reshipped_rows(spark, sf, split_source)
     assert got.count() == want.count()
     assert got.select("seq").distinct().count() == got.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_audit_codes_stream_equals_batch(spark, sf, split_source):
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    out, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
+    traffic.audit_codes_stream(spark, split_source, out, ckpt, files_per_batch=1)
+    cols = ["log_id", "contact", "label"]
+    assert _rows(traffic.read_audit(spark, out), cols) == _rows(traffic.audit_codes(spark, sf), cols)
