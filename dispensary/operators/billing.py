@@ -392,6 +392,45 @@ def invoice_register(db: "Tables | SparkSession", root: str | None = None) -> Da
     )
 
 
+_REGISTER_SQL = """
+WITH lines AS ({lines}),
+ledger AS ({ledger}),
+items AS (
+  SELECT invoice_no,
+         string_agg(medicine_name, ', ' ORDER BY lower(medicine_name), purchase_id) AS medicine_names,
+         string_agg(medicine_composition, ', ' ORDER BY lower(medicine_name), purchase_id) AS compositions,
+         string_agg(supplier_name, ', ' ORDER BY lower(medicine_name), purchase_id) AS suppliers,
+         string_agg(strftime(medicine_expiry_date, '%Y-%m-%d'), ', ' ORDER BY lower(medicine_name), purchase_id) AS expiry_dates,
+         string_agg(medicine_price::VARCHAR, ', ' ORDER BY lower(medicine_name), purchase_id) AS prices,
+         string_agg(purchased_quantity::VARCHAR, ', ' ORDER BY lower(medicine_name), purchase_id) AS quantities,
+         string_agg(total_amt::VARCHAR, ', ' ORDER BY lower(medicine_name), purchase_id) AS amounts,
+         string_agg(purchase_id::VARCHAR, ', ' ORDER BY lower(medicine_name), purchase_id) AS purchase_ids,
+         SUM(total_amt)::DECIMAL(20,2) AS session_amount
+  FROM lines GROUP BY invoice_no)
+"""
+
+INVOICE_REGISTER_SQL = _REGISTER_SQL.format(
+    lines=INVOICE_LINES_SQL, ledger=BALANCE_LEDGER_SQL.replace("WITH RECURSIVE", "WITH RECURSIVE")
+) + """
+SELECT i.invoice_no, i.invoice_time, l.customer_id,
+       CASE WHEN i.admin_username IN (SELECT admin_username FROM admins) THEN i.admin_username END AS admin_username,
+       t.medicine_names, t.compositions, t.suppliers, t.expiry_dates, t.prices, t.quantities, t.amounts,
+       t.session_amount, l.prev_balance, l.total_amt_to_pay, i.discount, l.net_total,
+       y.payment_amt AS amount_paid, y.payment_time, l.curr_balance
+FROM invoices i JOIN items t USING (invoice_no) JOIN ledger l USING (invoice_no)
+LEFT JOIN payments y ON y.payment_id = i.payment_id
+"""
+
+PENDING_INVOICES_SQL = _REGISTER_SQL.format(lines=INVOICE_LINES_SQL, ledger=BALANCE_LEDGER_SQL) + """
+SELECT i.invoice_no, i.purchase_session_id, l.customer_id,
+       CASE WHEN i.admin_username IN (SELECT admin_username FROM admins) THEN i.admin_username END AS admin_username,
+       t.medicine_names, t.compositions, t.suppliers, t.expiry_dates, t.prices, t.quantities, t.amounts,
+       t.purchase_ids, t.session_amount, l.prev_balance, l.total_amt_to_pay, i.discount, l.net_total
+FROM invoices i JOIN items t USING (invoice_no) JOIN ledger l USING (invoice_no)
+WHERE i.payment_id IS NULL
+"""
+
+
 def pending_invoices(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
     """The invoice register for unpaid invoices, with session id and purchase ids."""
     db = tables_of(db, root)

@@ -326,3 +326,45 @@ def check_unique_sql() -> str:
 
 
 CHECK_UNIQUE_SQL = check_unique_sql()
+
+
+CHECK_DOMAINS_SQL = """
+WITH r AS (
+  SELECT 'customer_accounts' AS table_name, customer_id::VARCHAR AS row_id, UNNEST([
+    CASE WHEN customer_name IS NULL OR customer_name = '' THEN 'name_missing' END,
+    CASE WHEN length(customer_name) > 20 THEN 'name_length' END,
+    CASE WHEN customer_email IS NULL THEN 'email_missing' END,
+    CASE WHEN length(customer_email) > 50 THEN 'email_length' END,
+    CASE WHEN customer_ph_no IS NULL THEN 'phone_missing' END,
+    CASE WHEN length(customer_ph_no) > 15 THEN 'phone_length' END]) AS reason FROM customer_accounts
+  UNION ALL
+  SELECT 'customer_addresses', customer_address_id::VARCHAR, UNNEST([
+    CASE WHEN address_type IS NOT NULL AND address_type NOT IN ('Home', 'Work', 'Other') THEN 'address_type' END,
+    CASE WHEN length(street) > 100 OR length(city) > 50 OR length(state) > 50 OR length(zip_code) > 10
+         THEN 'address_length' END]) FROM customer_addresses
+  UNION ALL
+  SELECT 'feedbacks', feedback_id::VARCHAR,
+         CASE WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 'rating' END FROM feedbacks
+  UNION ALL
+  SELECT 'medicines', medicine_id::VARCHAR, UNNEST([
+    CASE WHEN length(medicine_name) > 50 THEN 'name_length' END,
+    CASE WHEN length(medicine_composition) > 100 THEN 'composition_length' END,
+    CASE WHEN medicine_price IS NULL OR medicine_price < 0 THEN 'price' END,
+    CASE WHEN medicine_type IS NULL OR medicine_type NOT IN ('Tablet', 'Syrup', 'Capsule', 'Injection', 'Ointment')
+         THEN 'medicine_type' END]) FROM medicines
+  UNION ALL
+  SELECT 'distributors', supplier_id::VARCHAR, UNNEST([
+    CASE WHEN supplier_name IS NULL OR length(supplier_name) > 50 THEN 'name_length' END,
+    CASE WHEN supplier_ph_no IS NULL THEN 'phone_missing' END]) FROM distributors
+  UNION ALL
+  SELECT 'stocks', medicine_id::VARCHAR || '/' || supplier_id::VARCHAR,
+         CASE WHEN stock_quantity IS NULL OR stock_quantity < 0 THEN 'stock' END FROM stocks
+  UNION ALL
+  SELECT 'purchases', purchase_id::VARCHAR,
+         CASE WHEN purchased_quantity IS NULL OR purchased_quantity < 1 THEN 'quantity' END FROM purchases
+  UNION ALL
+  SELECT 'payments', payment_id::VARCHAR,
+         CASE WHEN payment_method IS NOT NULL AND payment_method NOT IN ('creditCard', 'debitCard', 'cash', 'upi')
+              THEN 'payment_method' END FROM payments)
+SELECT table_name, row_id, reason FROM r WHERE reason IS NOT NULL
+"""

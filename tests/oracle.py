@@ -29,7 +29,7 @@ def norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+        return tuple(norm(v) for v in value.values())
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, (bytes, bytearray, memoryview)):

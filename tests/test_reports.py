@@ -57,3 +57,20 @@ def test_ledger_is_independent_of_block_count(spark, data_dir, blocks):
     cols = ["invoice_no", "customer_id", "prev_balance", "total_amt_to_pay", "net_total", "curr_balance"]
     got = billing.run_balances(billing.invoice_facts(db), blocks=blocks).select(*cols)
     assert_same(got, root, billing.BALANCE_LEDGER_SQL)
+
+
+from dispensary.operators import catalog as catalog_ops
+
+MORE_CASES = [
+    (billing.invoice_register, billing.INVOICE_REGISTER_SQL),
+    (billing.pending_invoices, billing.PENDING_INVOICES_SQL),
+    (checks.check_domains, checks.CHECK_DOMAINS_SQL),
+    (catalog_ops.sellable_by_supplier, catalog_ops.SELLABLE_BY_SUPPLIER_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_reports_match_sql(spark, data_dir, folder, query, sql):
+    root = os.path.join(data_dir, folder)
+    assert_same(query(spark, root), root, sql)
