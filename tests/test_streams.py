@@ -97,3 +97,18 @@ def test_audit_codes_stream_equals_batch(spark, sf, split_source):
     traffic.audit_codes_stream(spark, split_source, out, ckpt, files_per_batch=1)
     cols = ["log_id", "contact", "label"]
     assert _rows(traffic.read_audit(spark, out), cols) == _rows(traffic.audit_codes(spark, sf), cols)
+
+
+def test_balance_stream_equals_batch(spark, sf, split_source):
+    from dispensary.sources.tables import Tables
+    from dispensary.streaming import balances
+
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    db = Tables.open(spark, sf)
+    out, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
+    balances.balances_stream(spark, split_source, db, out, ckpt, files_per_batch=1)
+    cols = ["customer_id", "balance", "events"]
+    got = _rows(balances.read_balances(spark, out), cols)
+    want = _rows(balances.stream_balances_batch(spark, sf), cols)
+    assert got == want
+    assert len(got) > 0
