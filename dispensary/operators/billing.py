@@ -602,3 +602,21 @@ def invoice_documents(
             money_text("curr_balance").alias("curr_balance"),
         )
     )
+
+
+PENDING_QUOTE_SQL = _REGISTER_SQL.replace(
+    "string_agg(", "list("
+).replace(", ', ' ORDER BY", " ORDER BY").format(lines=INVOICE_LINES_SQL, ledger=BALANCE_LEDGER_SQL) + """
+SELECT i.invoice_no, c.customer_name,
+       array_to_string(list_filter(t.medicine_names, lambda x, k: list_position(t.medicine_names, x) = k), ', ') AS medicine_names,
+       array_to_string(list_filter(t.compositions, lambda x, k: list_position(t.compositions, x) = k), ', ') AS compositions,
+       array_to_string(list_filter(t.suppliers, lambda x, k: list_position(t.suppliers, x) = k), ', ') AS suppliers,
+       array_to_string(list_filter(t.expiry_dates, lambda x, k: list_position(t.expiry_dates, x) = k), ', ') AS expiry_dates,
+       array_to_string(list_filter(t.prices, lambda x, k: list_position(t.prices, x) = k), ', ') AS prices,
+       array_to_string(list_filter(t.quantities, lambda x, k: list_position(t.quantities, x) = k), ', ') AS quantities,
+       array_to_string(list_filter(t.amounts, lambda x, k: list_position(t.amounts, x) = k), ', ') AS amounts,
+       l.net_total, l.net_total AS amount_due
+FROM invoices i JOIN items t USING (invoice_no) JOIN ledger l USING (invoice_no)
+LEFT JOIN customer_accounts c ON c.customer_id = l.customer_id
+WHERE i.payment_id IS NULL
+"""

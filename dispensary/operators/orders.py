@@ -254,3 +254,18 @@ SELECT s.purchase_session_id, COUNT(i.invoice_no) > 0 AS invoiced, MIN(i.invoice
 FROM purchase_sessions s LEFT JOIN invoices i USING (purchase_session_id)
 GROUP BY s.purchase_session_id
 """
+
+
+SESSION_HISTORY_SQL = """
+SELECT s.purchase_session_id, s.customer_id, c.customer_name, s.purchase_time,
+       SUM(p.total_amt)::DECIMAL(20,2) AS amount,
+       list({'purchase_id': p.purchase_id, 'medicine_id': p.medicine_id, 'medicine_name': m.medicine_name,
+             'supplier_id': p.supplier_id, 'supplier_name': d.supplier_name,
+             'purchased_quantity': p.purchased_quantity, 'total_amt': p.total_amt} ORDER BY p.purchase_id) AS lines
+FROM purchase_sessions s
+JOIN customer_accounts c ON c.customer_id = s.customer_id
+JOIN purchases p ON p.customer_id = s.customer_id AND p.purchase_time = s.purchase_time
+JOIN medicines m ON m.medicine_id = p.medicine_id
+LEFT JOIN distributors d ON d.supplier_id = p.supplier_id
+GROUP BY s.purchase_session_id, s.customer_id, c.customer_name, s.purchase_time
+"""

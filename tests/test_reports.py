@@ -74,3 +74,16 @@ MORE_CASES = [
 def test_more_reports_match_sql(spark, data_dir, folder, query, sql):
     root = os.path.join(data_dir, folder)
     assert_same(query(spark, root), root, sql)
+
+
+NESTED_CASES = [
+    (billing.pending_quote, billing.PENDING_QUOTE_SQL),
+    (orders.session_history, orders.SESSION_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", NESTED_CASES, ids=[c[0].__name__ for c in NESTED_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nested_reports_match_sql(spark, data_dir, folder, query, sql):
+    root = os.path.join(data_dir, folder)
+    assert_same(query(spark, root), root, sql)
