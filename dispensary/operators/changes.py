@@ -118,15 +118,15 @@ def decide_in_rounds(
             )
             clashes = hit if clashes is None else clashes.unionByName(hit)
         clashes = clashes.distinct().withColumn("_clash", F.lit(True))
-        judged = stable(
+        ruled = stable(
             ready.join(clashes, "seq", "left").select(
                 "seq", entity, F.col("_clash").isNull().alias("accepted"), *[f"after_{t}" for t in tracked]
             )
         )
-        decided.append(judged)
-        accepted = judged.where("accepted").select(entity, *[F.col(f"after_{t}").alias(t) for t in tracked])
+        decided.append(ruled)
+        accepted = ruled.where("accepted").select(entity, *[F.col(f"after_{t}").alias(t) for t in tracked])
         overlay = stable(overlay.join(accepted.select(entity), entity, "left_anti").unionByName(accepted))
-        pending = stable(pending.join(judged.select("seq"), "seq", "left_anti"))
+        pending = stable(pending.join(ruled.select("seq"), "seq", "left_anti"))
     if not decided:
         return spark.createDataFrame(
             [], "seq bigint, accepted boolean, " + ", ".join(f"after_{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != entity)
