@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dispensary.functions.ids import stable
 from dispensary.functions.text import NOT_AVAILABLE, UNKNOWN_SUPPLIER, joined, money_text, timestamp_text
 from dispensary.operators.orders import SESSION_KEY
 from dispensary.sources.tables import Tables, tables_of
@@ -52,7 +53,11 @@ def invoice_facts(db: Tables) -> DataFrame:
     )
 
 
-def _blocks(facts: DataFrame, order: str, blocks: int) -> DataFrame:
+# Rows per ledger block: below this a block is not worth a separate scan.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def _blocks(facts: DataFrame, order: str, blocks: int, cuts_from: DataFrame | None = None) -> DataFrame:
     """Cut rows into ordered blocks of the ``order`` column, at its approximate quantiles.
 
     Blocks split a heavy customer's history into pieces that are scanned in
@@ -61,7 +66,8 @@ def _blocks(facts: DataFrame, order: str, blocks: int) -> DataFrame:
     from pyspark.ml.feature import Bucketizer
 
     probs = [i / blocks for i in range(1, blocks)]
-    cuts = facts.select(F.col(order).cast("double").alias("_o")).approxQuantile("_o", probs, 0.001) if probs else []
+    source = cuts_from if cuts_from is not None else facts
+    cuts = source.select(F.col(order).cast("double").alias("_o")).approxQuantile("_o", probs, 0.01) if probs else []
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
     if len(splits) < 3:
         return facts.withColumn("_block", F.lit(0))
@@ -74,7 +80,12 @@ def _blocks(facts: DataFrame, order: str, blocks: int) -> DataFrame:
     )
 
 
-def run_balances(facts: DataFrame, order: str = "invoice_no", blocks: int | None = None) -> DataFrame:
+def run_balances(
+    facts: DataFrame,
+    order: str = "invoice_no",
+    blocks: int | None = None,
+    cuts_from: DataFrame | None = None,
+) -> DataFrame:
     """Add prev_balance, total_amt_to_pay, net_total and curr_balance to invoice facts.
 
     ``facts`` needs customer_id, the ``order`` column, amount, discount, paid
@@ -85,42 +96,55 @@ def run_balances(facts: DataFrame, order: str = "invoice_no", blocks: int | None
     Two levels: each (customer, block) is scanned on its own, then a scan over
     the per-block summaries (a handful of rows per customer) gives the balance
     carried into each block. No window ever holds a customer's whole history.
+    Block cuts are quantiles of ``order`` in ``cuts_from`` (default: the facts
+    themselves); pass the stored column when the facts are costly to build.
     """
     spark = facts.sparkSession
     if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = _blocks(facts, order, max(blocks, 1)).withColumn(
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        rows_seen = (cuts_from if cuts_from is not None else facts).count()
+        blocks = max(1, min(partitions, -(-rows_seen // ROWS_PER_BLOCK)))
+    rows = _blocks(facts, order, max(blocks, 1), cuts_from).withColumn(
         "_delta", F.col("amount") - F.col("discount") - F.col("paid")
     ).withColumn("_reset", F.col("_delta").isNull().cast("int"))
 
     key = ["customer_id", "_block"]
-    upto = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_seg", F.sum("_reset").over(upto))
-    within = Window.partitionBy(*key, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_run", F.sum("_delta").over(within)).withColumn(
-        "_pos", F.row_number().over(Window.partitionBy(*key).orderBy(order))
-    )
+    ordered = Window.partitionBy(*key).orderBy(order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Segmented running sum on one window spec: the running sum minus its value at the last reset.
+    rows = (
+        rows.withColumn("_cum", F.coalesce(F.sum("_delta").over(upto), F.lit(0)))
+        .withColumn("_seg", F.sum("_reset").over(upto))
+        .withColumn("_pos", F.row_number().over(ordered))
+    )
+    at_reset = F.last(F.when(F.col("_reset") == 1, F.col("_cum")), ignorenulls=True).over(upto)
+    # Written once to the checkpoint folder: both the per-block summary and the final rows read it,
+    # so the facts (a join over the largest tables) are not computed twice.
+    rows = stable(rows.withColumn("_run", F.col("_cum") - F.coalesce(at_reset, F.lit(0))))
 
     summary = rows.groupBy(*key).agg(
         F.max("_seg").alias("_resets"),
-        F.coalesce(F.sum("_delta"), F.lit(0)).alias("_sum"),
-        F.coalesce(F.max_by("_run", "_pos"), F.lit(0)).alias("_tail"),
+        F.max_by("_cum", "_pos").alias("_sum"),
+        F.max_by("_run", "_pos").alias("_tail"),
         F.max_by("_reset", "_pos").alias("_ends_null"),
         F.first("opening").alias("_opening"),
     )
     by_block = Window.partitionBy("customer_id").orderBy("_block")
     upto_block = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumn("_bseg", F.sum(F.when(F.col("_resets") > 0, 1).otherwise(0)).over(upto_block))
-    seg_window = Window.partitionBy("customer_id", "_bseg").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # Balance (NULL read as 0) after each block: the opening, or the tail after the block
-    # segment's first reset, plus the sums of the reset-free blocks since.
-    seg_start = F.first(
-        F.when(F.col("_bseg") == 0, F.coalesce(F.col("_opening"), F.lit(0)) + F.col("_sum")).otherwise(F.col("_tail"))
-    ).over(seg_window)
-    later = F.sum(F.col("_sum")).over(seg_window) - F.first("_sum").over(seg_window)
-    summary = summary.withColumn("_carry_out", seg_start + F.coalesce(later, F.lit(0)))
+    # Balance (NULL read as 0) after each block: from the last block with a reset, its tail plus
+    # the sums of the blocks since; before any reset, the opening plus all sums so far.
+    summary = summary.withColumn("_cum_sum", F.sum("_sum").over(upto_block))
+    last_reset = F.last(
+        F.when(F.col("_resets") > 0, F.struct(F.col("_tail").alias("t"), F.col("_cum_sum").alias("c"))),
+        ignorenulls=True,
+    ).over(upto_block)
+    summary = summary.withColumn("_last_reset", last_reset).withColumn(
+        "_carry_out",
+        F.when(
+            F.col("_last_reset").isNotNull(),
+            F.col("_last_reset.t") + F.col("_cum_sum") - F.col("_last_reset.c"),
+        ).otherwise(F.coalesce(F.col("_opening"), F.lit(0)) + F.col("_cum_sum")),
+    )
     summary = summary.select(
         *key,
         F.lag("_carry_out").over(by_block).alias("_carry_in"),
@@ -139,7 +163,7 @@ def run_balances(facts: DataFrame, order: str = "invoice_no", blocks: int | None
         F.when(F.col("_prev_ends_null") == 1, F.lit(None)).otherwise(F.col("_carry_in"))
     )
     prev = F.when(F.col("_pos") == 1, first_of_block_prev).otherwise(
-        F.lag("curr_balance").over(Window.partitionBy(*key).orderBy(order))
+        F.lag("curr_balance").over(ordered)
     )
     out = (
         rows.withColumn("prev_balance", prev.cast(BALANCE))
@@ -150,13 +174,13 @@ def run_balances(facts: DataFrame, order: str = "invoice_no", blocks: int | None
         .withColumn("net_total", (F.col("total_amt_to_pay") - F.col("discount")).cast(BALANCE))
     )
     return out.drop(
-        "_block", "_delta", "_reset", "_seg", "_run", "_pos", "_carry_in", "_prev_ends_null", "_block_rank"
+        "_block", "_delta", "_reset", "_cum", "_seg", "_run", "_pos", "_carry_in", "_prev_ends_null", "_block_rank"
     )
 
 
 def ledger(db: Tables) -> DataFrame:
     """Invoice facts with the four ledger columns."""
-    return run_balances(invoice_facts(db))
+    return run_balances(invoice_facts(db), cuts_from=db.invoices.select("invoice_no"))
 
 
 def balance_ledger(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
