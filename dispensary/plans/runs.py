@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispensary.functions.text import NOT_AVAILABLE, or_na, timestamp_text
-from dispensary.operators import accounts, catalog_changes, invoice_changes, purchase_changes
+from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, purchase_changes
 from dispensary.operators.billing import ledger
 from dispensary.operators.changes import Change
 from dispensary.sources.tables import SCHEMAS, Tables, load_table, tables_of
@@ -77,8 +77,8 @@ def export_invoice_documents(db: "Tables | SparkSession", root: str | None = Non
 
 # Column defaults filled on inserted rows, and the clock column each table stamps.
 DEFAULTS = {
-    "customer_accounts": {"customer_balance_amt": F.lit(0).cast("decimal(10,2)")},
-    "invoices": {"discount": F.lit(0).cast("decimal(10,2)")},
+    "customer_accounts": {"customer_balance_amt": (0, "decimal(10,2)")},
+    "invoices": {"discount": (0, "decimal(10,2)")},
 }
 STAMPS = {
     "customer_accounts": "customer_created_at",
@@ -96,7 +96,7 @@ def fill_defaults(name: str, after: DataFrame, before: DataFrame | None, now) ->
         return after
     old = before.select(F.col(key)).withColumn("_existing", F.lit(True))
     marked = after.join(old, key, "left")
-    fills = dict(DEFAULTS.get(name, {}))
+    fills = {c: F.lit(v).cast(t) for c, (v, t) in DEFAULTS.get(name, {}).items()}
     if name in STAMPS and now is not None:
         fills[STAMPS[name]] = F.lit(now).cast("timestamp")
     return marked.select(
@@ -164,13 +164,18 @@ ORDER_TO_INVOICE: list[Step] = [
 
 REPLAY: list[Step] = [
     ("register_customers", accounts.register_customers_change),
+    ("patch_customers", edits.patch_customers_change),
+    ("override_customers", edits.override_customers_change),
     ("change_customer_addresses", accounts.change_customer_addresses_change),
     ("change_feedback", accounts.change_feedback_change),
     ("add_medicines", catalog_changes.add_medicines_change),
+    ("edit_medicines", edits.edit_medicines_change),
+    ("change_suppliers", edits.change_suppliers_change),
     ("change_supplier_addresses", catalog_changes.change_supplier_addresses_change),
     ("receive_stock", purchase_changes.receive_stock_change),
     ("set_stock", purchase_changes.set_stock_change),
     ("place_purchases", purchase_changes.place_purchases_change),
+    ("edit_purchases", purchase_changes.edit_purchases_change),
     ("delete_purchases", purchase_changes.delete_purchases_change),
     ("checkout", purchase_changes.checkout_change),
     ("merge_sessions", purchase_changes.merge_sessions_change),
