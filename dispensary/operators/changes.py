@@ -46,14 +46,6 @@ def second_of(ts: str = "ts") -> Column:
     return F.date_trunc("second", F.col(ts))
 
 
-def write_tables(tables: dict[str, DataFrame], out: str) -> None:
-    """Write each changed table as Parquet under ``out`` (a new folder)."""
-    import os
-
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(os.path.join(out, f"{name}.parquet"))
-
-
 def decide_in_rounds(
     candidates: DataFrame,
     stored: DataFrame,

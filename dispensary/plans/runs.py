@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensary.functions.text import NOT_AVAILABLE, or_na, timestamp_text
+from dispensary.functions.text import or_na, timestamp_text
 from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, purchase_changes
 from dispensary.operators.billing import ledger
 from dispensary.operators.changes import Change
@@ -224,3 +224,38 @@ def replay_change_requests(db: "Tables | SparkSession", root: str | None = None)
     db = tables_of(db, root)
     outcomes = run_steps(db, REPLAY, run_folder(db.spark, "replay"))
     return outcomes.where(F.col("outcome") != "ok")
+
+
+def write_ledger_tables(db: "Tables | SparkSession", out: str, root: str | None = None) -> None:
+    """Write invoices with their four ledger columns, and customers with their closing balance."""
+    from dispensary.operators.billing import customer_balances, ledger
+
+    db = tables_of(db, root)
+    balances = ledger(db).select("invoice_no", "prev_balance", "total_amt_to_pay", "net_total", "curr_balance")
+    db.invoices.join(balances, "invoice_no", "left").write.mode("errorifexists").parquet(
+        os.path.join(out, "invoices.parquet")
+    )
+    closing = customer_balances(db).select("customer_id", F.col("balance").alias("_closing"))
+    accounts = db.customer_accounts.join(closing, "customer_id", "left").select(
+        *[
+            F.col("_closing").cast("decimal(10,2)").alias(c) if c == "customer_balance_amt" else F.col(c)
+            for c in db.customer_accounts.columns
+        ]
+    )
+    accounts.write.mode("errorifexists").parquet(os.path.join(out, "customer_accounts.parquet"))
+
+
+def write_allocation(db: "Tables | SparkSession", out: str, root: str | None = None) -> None:
+    """Write every line's allocation decision and the closing stock per medicine and supplier."""
+    from dispensary.operators.stock import allocation
+
+    decisions, closing = allocation(tables_of(db, root))
+    decisions.write.mode("errorifexists").parquet(os.path.join(out, "allocation.parquet"))
+    closing.write.mode("errorifexists").parquet(os.path.join(out, "stocks.parquet"))
+
+
+def write_change(change: Change, out: str) -> None:
+    """Write a change operator's per-request outcomes and its new table versions to ``out``."""
+    change.result.write.mode("errorifexists").parquet(os.path.join(out, "_outcomes"))
+    for name, df in change.tables.items():
+        df.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(os.path.join(out, f"{name}.parquet"))
