@@ -62,12 +62,14 @@ def decide_in_rounds(
     when a key it sets (one of its columns is given) is held by another
     entity at that moment.
 
-    Requests are decided in rounds. A request is ready when no earlier
-    undecided request shares its entity, a key it would take, or a key its
-    entity holds now; all ready requests are decided together against the
-    current values, which are kept as an overlay of the entities changed so
-    far. Each round decides at least the earliest request. Returns seq,
-    accepted and the ``after_<col>`` values of every candidate.
+    Requests are decided in rounds. A request's outcome depends only on the
+    keys other entities hold, so it is ready when no earlier undecided request
+    of another entity shares a key with it (a key it would take or a key its
+    entity holds now); a request that sets only part of a multi-column key
+    also waits for its own entity's earlier requests. All ready requests are
+    decided together against the current values, kept as an overlay of the
+    entities changed so far. Each round decides at least the earliest
+    request. Returns seq, accepted and the ``after_<col>`` values.
     """
     from dispensary.functions.ids import stable
 
@@ -76,6 +78,14 @@ def decide_in_rounds(
     overlay = spark.createDataFrame([], schema)
     pending = stable(candidates)
     decided = []
+    partial = F.lit(False)
+    for _, sources in keys.values():
+        some = F.lit(False)
+        every = F.lit(True)
+        for t in sources:
+            some = some | F.col(f"new_{t}").isNotNull()
+            every = every & F.col(f"new_{t}").isNotNull()
+        partial = partial | (some & ~every)
     while pending.limit(1).count() > 0:
         current = stored.select(entity, *tracked).join(overlay.select(entity), entity, "left_anti").unionByName(overlay)
         cur = current.select(entity, *[F.col(t).alias(f"cur_{t}") for t in tracked])
@@ -84,17 +94,41 @@ def decide_in_rounds(
         before = {t: F.col(f"cur_{t}") for t in tracked}
         rows = rows.select(
             "*",
-            *[v.alias(f"after_{t}") for t, v in after.items()],
             *[fn(after).alias(f"key_{k}") for k, (fn, _) in keys.items()],
             *[fn(before).alias(f"held_{k}") for k, (fn, _) in keys.items()],
+            partial.alias("_partial"),
         )
-        tokens = [F.concat(F.lit("e:"), F.col(entity).cast("string"))]
+        tokens = []
         for k in keys:
             tokens.append(F.concat(F.lit(f"{k}:"), F.col(f"key_{k}")))
             tokens.append(F.concat(F.lit(f"{k}:"), F.col(f"held_{k}")))
-        touched = rows.select("seq", F.explode(F.array_compact(F.array(*tokens))).alias("_token"))
-        first = touched.groupBy("_token").agg(F.min("seq").alias("_first"))
-        blocked = touched.join(first, "_token").where(F.col("_first") < F.col("seq")).select("seq").distinct()
+        touched = rows.select(
+            "seq", entity, F.explode(F.array_distinct(F.array_compact(F.array(*tokens)))).alias("_token")
+        )
+        # The two earliest entities on each token: a request is blocked by an earlier one of another entity.
+        per_entity = touched.groupBy("_token", entity).agg(F.min("seq").alias("_first"))
+        ranked = per_entity.withColumn(
+            "_rank", F.row_number().over(Window.partitionBy("_token").orderBy("_first"))
+        ).where(F.col("_rank") <= 2)
+        leaders = ranked.groupBy("_token").agg(
+            F.min_by(F.struct(F.col(entity).alias("e"), F.col("_first").alias("s")), "_rank").alias("_lead"),
+            F.max_by(F.struct(F.col(entity).alias("e"), F.col("_first").alias("s")), "_rank").alias("_next"),
+        )
+        by_other = (
+            touched.join(leaders, "_token")
+            .where(
+                F.when(
+                    F.col("_lead.e").eqNullSafe(F.col(entity)),
+                    ~F.col("_next.e").eqNullSafe(F.col(entity)) & (F.col("_next.s") < F.col("seq")),
+                ).otherwise(F.col("_lead.s") < F.col("seq"))
+            )
+            .select("seq")
+        )
+        own_first = rows.groupBy(entity).agg(F.min("seq").alias("_own_first"))
+        by_own = (
+            rows.where("_partial").join(own_first, entity).where(F.col("_own_first") < F.col("seq")).select("seq")
+        )
+        blocked = by_other.unionByName(by_own).distinct()
         ready = stable(rows.join(blocked, "seq", "left_anti"))
         clashes = None
         for k, (fn, sources) in keys.items():
@@ -110,15 +144,33 @@ def decide_in_rounds(
             )
             clashes = hit if clashes is None else clashes.unionByName(hit)
         clashes = clashes.distinct().withColumn("_clash", F.lit(True))
-        ruled = stable(
-            ready.join(clashes, "seq", "left").select(
-                "seq", entity, F.col("_clash").isNull().alias("accepted"), *[f"after_{t}" for t in tracked]
+        marked = ready.join(clashes, "seq", "left").withColumn("accepted", F.col("_clash").isNull())
+        # Values after each request: its own fields, else the latest accepted earlier value of its
+        # entity in this round, else the current value.
+        earlier = Window.partitionBy(entity).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        judged = stable(
+            marked.select(
+                "seq",
+                entity,
+                "accepted",
+                *[
+                    F.coalesce(
+                        F.col(f"new_{t}"),
+                        F.last(F.when(F.col("accepted"), F.col(f"new_{t}")), ignorenulls=True).over(earlier),
+                        F.col(f"cur_{t}"),
+                    ).alias(f"after_{t}")
+                    for t in tracked
+                ],
             )
         )
-        decided.append(ruled)
-        accepted = ruled.where("accepted").select(entity, *[F.col(f"after_{t}").alias(t) for t in tracked])
+        decided.append(judged)
+        accepted = (
+            judged.where("accepted")
+            .groupBy(entity)
+            .agg(*[F.max_by(f"after_{t}", "seq").alias(t) for t in tracked])
+        )
         overlay = stable(overlay.join(accepted.select(entity), entity, "left_anti").unionByName(accepted))
-        pending = stable(pending.join(ruled.select("seq"), "seq", "left_anti"))
+        pending = stable(pending.join(judged.select("seq"), "seq", "left_anti"))
     if not decided:
         return spark.createDataFrame(
             [], "seq bigint, accepted boolean, " + ", ".join(f"after_{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != entity)
