@@ -3,7 +3,8 @@
 Every table is read with its declared schema. The file's own schema is checked
 first (names and types, footer only), so a file whose columns or types drift
 fails the job instead of silently producing NULLs. Zone-less timestamps in the
-files are read as session-zone timestamps; sessions should run in UTC.
+files are UTC times; loading a table pins the session zone to UTC so that the
+dates and texts derived from them are UTC too.
 """
 
 from __future__ import annotations
@@ -160,8 +161,18 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00"}
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Stored timestamps are UTC wall-clock times; dates and texts derived from them need a UTC session."""
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_ZONES:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load_table(spark: SparkSession, root: str, name: str, *, verify: bool = True) -> DataFrame:
     """Read one table with its declared schema, failing on schema drift."""
+    use_utc(spark)
     path = table_path(root, name)
     if verify:
         check_schema(name, spark.read.parquet(path).schema)
