@@ -118,9 +118,17 @@ def run_balances(
         .withColumn("_pos", F.row_number().over(ordered))
     )
     at_reset = F.last(F.when(F.col("_reset") == 1, F.col("_cum")), ignorenulls=True).over(upto)
+    rows = rows.withColumn("_run", F.col("_cum") - F.coalesce(at_reset, F.lit(0)))
+    if blocks <= 1:
+        # One block holds every customer's whole history, so each block starts from the opening
+        # balance: no carried balances to compute, no summary scan and no materialized copy.
+        rows = rows.withColumn("_block_rank", F.lit(1)).withColumn(
+            "_carry_in", F.lit(None).cast(BALANCE)
+        ).withColumn("_prev_ends_null", F.lit(None).cast("int"))
+        return _ledger_columns(rows, ordered)
     # Written once to the checkpoint folder: both the per-block summary and the final rows read it,
     # so the facts (a join over the largest tables) are not computed twice.
-    rows = stable(rows.withColumn("_run", F.col("_cum") - F.coalesce(at_reset, F.lit(0))))
+    rows = stable(rows)
 
     summary = rows.groupBy(*key).agg(
         F.max("_seg").alias("_resets"),
@@ -151,7 +159,11 @@ def run_balances(
         F.lag("_ends_null").over(by_block).alias("_prev_ends_null"),
         F.row_number().over(by_block).alias("_block_rank"),
     )
-    rows = rows.join(summary, key, "left")
+    return _ledger_columns(rows.join(summary, key, "left"), ordered)
+
+
+def _ledger_columns(rows: DataFrame, ordered: Window) -> DataFrame:
+    """The four ledger columns from the in-block running sums and the balance carried into the block."""
     carry = F.when(F.col("_block_rank") == 1, F.coalesce(F.col("opening"), F.lit(0))).otherwise(
         F.coalesce(F.col("_carry_in"), F.lit(0))
     )

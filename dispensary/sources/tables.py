@@ -170,13 +170,23 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# File sets whose footers already passed the schema check, per application. Reading footers
+# is a Spark job per table; a table's files do not change once written (a rewrite makes new
+# file names), so one check per file set is enough.
+_VERIFIED: set[tuple[str, str, str, tuple[str, ...]]] = set()
+
+
 def load_table(spark: SparkSession, root: str, name: str, *, verify: bool = True) -> DataFrame:
     """Read one table with its declared schema, failing on schema drift."""
     use_utc(spark)
     path = table_path(root, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     if verify:
-        check_schema(name, spark.read.parquet(path).schema)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+        seen = (spark.sparkContext.applicationId, name, path, tuple(sorted(df.inputFiles())))
+        if seen not in _VERIFIED:
+            check_schema(name, spark.read.parquet(path).schema)
+            _VERIFIED.add(seen)
+    return df
 
 
 class Tables(Mapping[str, DataFrame]):
