@@ -18,7 +18,7 @@ from dispensary.functions.text import or_na, timestamp_text
 from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, purchase_changes
 from dispensary.operators.billing import ledger
 from dispensary.operators.changes import Change
-from dispensary.sources.tables import SCHEMAS, Tables, load_table, tables_of
+from dispensary.sources.tables import SCHEMAS, Tables, check_schema, load_table, tables_of
 from dispensary.streaming.common import run_folder
 
 # Most addresses printed on a customer card.
@@ -143,12 +143,18 @@ def write_tables_job(db: "Tables | SparkSession", root: str | None = None) -> Da
 
 
 def _materialize(db: Tables, change: Change, folder: str) -> Tables:
-    """Write a step's changed tables and continue from the written copies."""
+    """Write a step's changed tables and continue from the written copies.
+
+    Each frame's schema is checked before it is written, so the copies are read
+    back without reading their footers again.
+    """
     replaced = {}
     for name, df in change.tables.items():
         path = os.path.join(folder, f"{name}.parquet")
-        df.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(path)
-        replaced[name] = load_table(db.spark, folder, name)
+        out = df.select(*SCHEMAS[name].fieldNames())
+        check_schema(name, out.schema)
+        out.write.mode("errorifexists").parquet(path)
+        replaced[name] = load_table(db.spark, folder, name, verify=False)
     return db.replace(**replaced)
 
 
