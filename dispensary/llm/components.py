@@ -1,0 +1,34 @@
+"""Connected components of links that are spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dispensary.functions.ids import stable
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component_id) for every end of a link; ``links`` has columns a and b.
+
+    Alternates two steps until nothing changes: every vertex first hands its larger neighbours,
+    then its smaller ones and itself, to the smallest vertex it knows. Each round
+    shortens all paths, so the rounds grow with the logarithm of the longest. Minima are
+    aggregated before the shuffle and joined back, so no vertex's neighbours meet in one task.
+    """
+    a, b = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    edges, before = stable(links.where("a <> b").select(a, b).distinct()), None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.where("a <> b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stable(smaller.unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
+    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component_id"))
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(roots).distinct()
