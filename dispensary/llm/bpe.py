@@ -302,10 +302,14 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     return texts(docs).mapInArrow(encode, ENCODED)
 
 
+def tokenizer_path() -> str:
+    """The word-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_documents(load(spark, folder, "documents"), tokenizer).select(
+    return encode_documents(load(spark, folder, "documents"), tokenizer_path()).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -14,11 +14,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from dispensary.llm.tables import load, texts
+from dispensary.functions.ids import stable
+from dispensary.llm.tables import load, sharing_buckets, texts, with_new_text
 from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Powers, Words, kept_by_process, slices, text_bytes, windows
 
 PHRASE_WORDS = 10
@@ -262,6 +265,30 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def remove_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without the words that stand in phrases of benchmark items, with all columns."""
+    found = stable(find_phrases(docs, benchmark).where("size(spans) > 0").select("doc_id", "spans").dropDuplicates(["doc_id"]))
+    touched = sharing_buckets(docs, found).join(found.withColumnRenamed("spans", "_spans"), "doc_id", "left")
+    rest = with_new_text(touched, F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_words("text", "_spans")))
+    return rest.select(docs.columns).unionByName(sharing_buckets(docs, found, "left_anti"))
+
+
+@F.pandas_udf(StringType())
+def without_words(text: pd.Series, spans: pd.Series) -> pd.Series:
+    """Cut spans of words out of texts, from the first to the last letter of each."""
+    return pd.Series([whole if cuts is None else cut_words(whole, cuts) for whole, cuts in zip(text, spans)], dtype=object)
+
+
+def cut_words(text: str, spans: list[dict[str, int]]) -> str:
+    data = np.frombuffer(text.encode(), np.uint8)
+    words = Words(data, np.array([0, len(data)]), ALPHANUMERIC, lower=True)
+    parts, at = [], 0
+    for span in spans:
+        parts.append(data[at : words.starts[span["start"]]])
+        at = words.ends[span["end"] - 1]
+    return np.concatenate([*parts, data[at:]]).tobytes().decode()
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in the benchmark, and which items it holds parts of."""
     found = find_phrases(load(spark, folder, "documents"), load(spark, folder, "benchmark"))

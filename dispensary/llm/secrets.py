@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm.tables import load, texts
+from dispensary.llm.tables import load, texts, with_new_text
 from dispensary.llm.words import Words, kept_by_process, slices, text_bytes
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -119,17 +119,31 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        novelty = kept_by_process(("novelty",), Novelty)
         for batch in slices(batches):
-            found = [
-                [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_spans(text or "", strings, novelty)]
-                for text, strings in zip(batch.column("text").to_pylist(), long_strings(batch.column("text")))
-            ]
+            found = [[{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in spans] for _, spans in spans_of_texts(batch.column("text"))]
             yield pa.record_batch([batch.column("doc_id"), pa.array(found, SPAN_TYPE)], ["doc_id", "spans"])
 
     return texts(docs).mapInArrow(find, f"doc_id long, spans {SPANS}")
 
 
+def spans_of_texts(column: pa.Array) -> Iterator[tuple[str | None, list[tuple[int, int, int]]]]:
+    novelty = kept_by_process(("novelty",), Novelty)
+    for text, strings in zip(column.to_pylist(), long_strings(column)):
+        yield text, find_spans(text or "", strings, novelty)
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """The documents with every secret replaced by ``[secret]``, with all columns. Null texts stay null."""
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            at = batch.schema.get_field_index("text")
+            changed = [redact(text, spans) if spans else text for text, spans in spans_of_texts(batch.column(at))]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(changed, batch.schema.field(at).type))
+
+    return with_new_text(docs.mapInArrow(replace, docs.schema), F.col("text"))
+
+
 def redact(text: str, spans: list[tuple[int, int, int]]) -> str:
     """The text with every stretch of secrets replaced by ``[secret]``."""
     parts, at = [], 0

@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.ids import stable
 from dispensary.llm.components import components
-from dispensary.llm.tables import load, texts
+from dispensary.llm.tables import load, sharing_buckets, texts
 from dispensary.llm.words import BLANK_SEPARATED, BYTE_STEP, WORD_STEP, Powers, Words, hash_spans, kept_by_process, mix, slices, text_bytes, windows
 
 #: Counters of how common shingles are. Some share a counter, which only affects the order.
 COUNTERS, PARTS = 1 << 20, 256
-#: How often every group is compared with one partner before all remaining pairs are.
-ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -101,6 +99,7 @@ def with_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
+    docs = sharing_buckets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +136,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shared = met.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     met = stable(met.join(shared, "shingle"))
 
-    links = stable(similar(members.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b")), docs, size, percent))
-    for last in [False] * ROUNDS + [True]:
-        known = components(links)
-        pairs = open_pairs(met, members, known, percent) if last else star_pairs(met, known, percent)
-        links = stable(links.unionByName(similar(pairs, docs, size, percent)))
+    within = members.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b"))
+    first = stable(within.unionByName(star_pairs(met, percent)))
+    links = stable(similar(first, docs, size, percent))
     known = components(links)
+    rest = stable(open_pairs(met, members, known, percent))
+    more = stable(similar(rest, docs, size, percent))
+    if not more.isEmpty():
+        known = components(links.unionByName(more))
     found = classes.join(known, "id", "left").select("n_shingles", "set_key", F.coalesce("component_id", "id").alias("component_id"))
     return described.join(found, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
@@ -154,19 +155,18 @@ def sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def star_pairs(met: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """For each group one partner in another component, the smallest it meets."""
-    placed = with_component(met, known, "group")
-    first = placed.groupBy("shingle").agg(F.min(F.struct("component_id", "group", "n_shingles")).alias("first"))
-    pairs = placed.join(first, "shingle").where(
-        (F.col("component_id") > F.col("first.component_id")) & sizes_fit(F.col("n_shingles"), F.col("first.n_shingles"), percent)
+def star_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """For each group one partner: the smallest group that is the first to hold one of its shingles."""
+    first = met.groupBy("shingle").agg(F.min(F.struct("group", "n_shingles")).alias("first"))
+    pairs = met.join(first, "shingle").where(
+        (F.col("group") > F.col("first.group")) & sizes_fit(F.col("n_shingles"), F.col("first.n_shingles"), percent)
     )
     return pairs.groupBy(F.col("group").alias("b")).agg(F.min("first.group").alias("a")).select("a", "b")
 
 
 def open_pairs(met: DataFrame, members: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """All pairs of members that meet in a prefix and are not connected yet."""
-    whole = with_component(members, known, "id")
+    whole = members.join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     # A group whose members lie in different components meets itself, too.
     spread = met.select("shingle", "group").join(whole, "group")
     mixed = spread.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
@@ -180,9 +180,14 @@ def open_pairs(met: DataFrame, members: DataFrame, known: DataFrame, percent: in
     )
 
 
-def with_component(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    known = known.withColumnRenamed("id", key)
-    return rows.join(known, key, "left").withColumn("component_id", F.coalesce("component_id", key))
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest doc_id of each component, with all columns.
+
+    Documents without words and rows without a doc_id stay; rows that repeat a kept document stay, too.
+    """
+    dropped = stable(near_duplicates(docs, size, percent).where("component_id <> doc_id").select("doc_id"))
+    touched = sharing_buckets(docs, dropped).join(dropped, "doc_id", "left_anti")
+    return touched.select(docs.columns).unionByName(sharing_buckets(docs, dropped, "left_anti"))
 
 
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

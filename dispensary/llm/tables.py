@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Values of the hash by which texts are filtered before they are shuffled.
+BUCKETS = 1 << 18
+
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -13,3 +16,24 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Only the key and the text, so that other columns can neither clash nor be read."""
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+
+
+def bucket(key: str = "doc_id") -> Column:
+    return F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BUCKETS)))
+
+
+def sharing_buckets(docs: DataFrame, named: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents in whose hash bucket some key of ``named`` (doc_id) falls, or with ``left_anti`` the others.
+
+    Texts that play no part in a join stay out of its shuffle. The filter has at most BUCKETS
+    rows at any input size, so it can always be broadcast.
+    """
+    buckets = named.select(bucket().alias("_bucket")).where("_bucket is not null").distinct()
+    return docs.withColumn("_bucket", bucket()).join(F.broadcast(buckets), "_bucket", how).drop("_bucket")
+
+
+def with_new_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with another text, and with its length in n_chars if they have that column."""
+    kinds = dict(docs.dtypes)
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(kinds["n_chars"])) if "n_chars" in kinds else changed
