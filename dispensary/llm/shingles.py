@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = stable(
         classes.select("id", "n_shingles", prefix_key.alias("key")).join(groups.select("key", "group"), "key").select("id", "n_shingles", "group")
     )
-    met = groups.select("group", F.col("key.n_shingles").alias("n_shingles"), F.explode("prefix").alias("shingle"))
+    met = groups.select("group", F.col("key.n_shingles").alias("n_shingles"), F.posexplode("prefix").alias("place", "shingle"))
     shared = met.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     met = stable(met.join(shared, "shingle"))
 
@@ -150,31 +150,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    """Sets that differ too much in size cannot be similar."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets that first meet at these places can share enough.
+
+    All shingles before the first common one are in only one of the two sets. A common shingle that
+    is not the first may fail, but then the first one speaks for the pair.
+    """
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    shared = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
+    return (100 + percent) * shared >= percent * (n + m)
 
 
 def star_pairs(met: DataFrame, percent: int) -> DataFrame:
     """For each group one partner: the smallest group that is the first to hold one of its shingles."""
-    first = met.groupBy("shingle").agg(F.min(F.struct("group", "n_shingles")).alias("first"))
-    pairs = met.join(first, "shingle").where(
-        (F.col("group") > F.col("first.group")) & sizes_fit(F.col("n_shingles"), F.col("first.n_shingles"), percent)
-    )
-    return pairs.groupBy(F.col("group").alias("b")).agg(F.min("first.group").alias("a")).select("a", "b")
+    first = met.groupBy("shingle").agg(F.min(F.struct("group", "n_shingles", "place")).alias("first"))
+    pairs = met.alias("own").join(first, "shingle").where((F.col("own.group") > F.col("first.group")) & may_link("own", "first", percent))
+    return pairs.groupBy(F.col("own.group").alias("b")).agg(F.min("first.group").alias("a")).select("a", "b")
 
 
 def open_pairs(met: DataFrame, members: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """All pairs of members that meet in a prefix and are not connected yet."""
     whole = members.join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     # A group whose members lie in different components meets itself, too.
-    spread = met.select("shingle", "group").join(whole, "group")
+    spread = met.select("shingle", "place", "group").join(whole, "group")
     mixed = spread.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     spread = spread.join(mixed.where("low < high").select("shingle"), "shingle")
     a, b = spread.alias("a"), spread.alias("b")
     return (
         a.join(b, "shingle")
-        .where((F.col("a.component_id") < F.col("b.component_id")) & sizes_fit(F.col("a.n_shingles"), F.col("b.n_shingles"), percent))
+        .where((F.col("a.component_id") < F.col("b.component_id")) & may_link("a", "b", percent))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
     )
