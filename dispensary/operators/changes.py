@@ -114,16 +114,20 @@ def decide_in_rounds(
             F.min_by(F.struct(F.col(entity).alias("e"), F.col("_first").alias("s")), "_rank").alias("_lead"),
             F.max_by(F.struct(F.col(entity).alias("e"), F.col("_first").alias("s")), "_rank").alias("_next"),
         )
-        by_other = (
-            touched.join(leaders, "_token")
-            .where(
-                F.when(
-                    F.col("_lead.e").eqNullSafe(F.col(entity)),
-                    ~F.col("_next.e").eqNullSafe(F.col(entity)) & (F.col("_next.s") < F.col("seq")),
-                ).otherwise(F.col("_lead.s") < F.col("seq"))
-            )
-            .select("seq")
+        # From when on another entity's earlier request may matter. An entity goes on touching the values
+        # it asked for before, so its later requests wait, too.
+        other = F.when(
+            F.col("_lead.e").eqNullSafe(F.col(entity)),
+            F.when(~F.col("_next.e").eqNullSafe(F.col(entity)), F.col("_next.s")),
+        ).otherwise(F.col("_lead.s"))
+        waits = (
+            per_entity.join(leaders, "_token")
+            .select(entity, F.when(other.isNotNull(), F.greatest("_first", other + 1)).alias("_from"))
+            .where(F.col("_from").isNotNull())
+            .groupBy(entity)
+            .agg(F.min("_from").alias("_from"))
         )
+        by_other = rows.join(waits, entity).where(F.col("seq") >= F.col("_from")).select("seq")
         own_first = rows.groupBy(entity).agg(F.min("seq").alias("_own_first"))
         by_own = (
             rows.where("_partial").join(own_first, entity).where(F.col("_own_first") < F.col("seq")).select("seq")

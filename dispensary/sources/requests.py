@@ -32,9 +32,17 @@ def _variant_text(v: Column) -> Column:
 
 
 def _json_fields(body: Column) -> tuple[Column, Column]:
-    """(decodable, fields) of a JSON body that must be a single object."""
+    """(decodable, fields) of a JSON body that must be a single object and nothing more.
+
+    The parser stops after the first value. Text behind it shows when the body is
+    read as the only item of a list and as the only value of an object.
+    """
     parsed = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).try_cast("array<variant>")
+    enclosed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    is_object = F.coalesce(
+        F.schema_of_variant(parsed).startswith("OBJECT") & (F.size(alone) == 1) & enclosed.isNotNull(), F.lit(False)
+    )
     entries = F.map_entries(parsed.try_cast("map<string,variant>"))
 
     def expand(entry: Column) -> Column:
