@@ -34,12 +34,22 @@ LETTER = re.compile(r"[^\W\d_]")
 @dataclass
 class Model:
     languages: list[str]
-    #: Number of each byte sequence among those that the landmarks hold, from 1 on; one table per length.
-    numbers: list[np.ndarray]
+    #: The byte sequences that the landmarks hold, as integers; one array per length.
+    held: list[np.ndarray]
     #: A row for each sequence, a column for each language.
     weights: np.ndarray
 
 
+def numbered(held: list[np.ndarray]) -> list[np.ndarray]:
+    """For every possible sequence of each length its number among those held, from 1 on, or 0."""
+    tables, size = [], 0
+    for n, codes in enumerate(held, start=1):
+        tables.append(np.zeros(256**n, np.int32))
+        tables[-1][codes] = size + 1 + np.arange(len(codes))
+        size += len(codes)
+    return tables
+
+
 def sequences(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length: the byte sequences as integers, and the text of each. None spans two texts."""
     code = np.zeros(len(data), np.int32)
@@ -64,12 +74,8 @@ def fit(column: pa.Array, languages: list[str]) -> Model:
     names = sorted(set(languages))
     label = np.array([names.index(x) for x in languages], int)
     chosen = np.sort(np.concatenate([np.flatnonzero(label == k)[:LANDMARKS] for k in range(len(names))] or [[]])).astype(int)
-    numbers, size = [], 0
-    for n, code, _ in sequences(*text_bytes(column.take(pa.array(chosen, pa.int64())))):
-        held = np.unique(code)
-        numbers.append(np.zeros(256**n, np.int32))
-        numbers[-1][held] = size + 1 + np.arange(len(held))
-        size += len(held)
+    held = [np.unique(code) for _, code, _ in sequences(*text_bytes(column.take(pa.array(chosen, pa.int64()))))]
+    numbers, size = numbered(held), sum(map(len, held))
     if not size:
         return Model([], [], np.zeros((0, 0), np.float32))
     data, offsets = text_bytes(column)
@@ -83,7 +89,7 @@ def fit(column: pa.Array, languages: list[str]) -> Model:
     described = table @ marks.T @ whiten
     wanted = np.eye(len(names))[label]
     solved = np.linalg.solve(described.T @ described + RIDGE * len(label) * np.eye(described.shape[1]), described.T @ wanted)
-    return Model(names, numbers, (marks.T @ whiten @ solved).astype(np.float32))
+    return Model(names, held, (marks.T @ whiten @ solved).astype(np.float32))
 
 
 def learn(docs: DataFrame, language: str = "lang") -> Model:
@@ -105,13 +111,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        numbers = numbered(model.held)
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in slices(batches):
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 best, score = np.full(part.num_rows, len(names) - 1), np.zeros(part.num_rows)
                 if model.languages:
-                    scores = present(*text_bytes(part.column("text")), model.numbers, len(model.weights)) @ model.weights
+                    scores = present(*text_bytes(part.column("text")), numbers, len(model.weights)) @ model.weights
                     lettered = np.array([bool(text and LETTER.search(text)) for text in part.column("text").to_pylist()])
                     best[lettered] = scores.argmax(axis=1)[lettered]
                     score[lettered] = np.clip(scores.max(axis=1), 0, 1)[lettered]

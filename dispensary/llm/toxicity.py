@@ -55,6 +55,13 @@ def features_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (both.ravel() % np.uint64(BUCKETS)).astype(np.int32), np.repeat(1 / np.sqrt(np.maximum(counts, 1)), counts), 2 * words.first
 
 
+def in_parts(column: pa.Array, size: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, bucket and value of all features, for a few texts at a time."""
+    for at in range(0, len(column), size):
+        features, values, first = features_of(column.slice(at, size))
+        yield at + np.repeat(np.arange(len(first) - 1), np.diff(first)), features, values
+
+
 def fit(positive: pa.Array, unlabelled: pa.Array, share: float) -> Model:
     """Minimise the non-negative risk by gradient steps with per-weight rates.
 
@@ -63,16 +70,20 @@ def fit(positive: pa.Array, unlabelled: pa.Array, share: float) -> Model:
     model = Model(np.zeros(BUCKETS), -50.0)
     if not len(positive) or not len(unlabelled):
         return model
-    features, values, first = features_of(pa.concat_arrays([positive, unlabelled]))
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     n, m = len(positive), len(unlabelled)
     # How many documents of either kind hold each feature, and which features tell the kinds apart.
-    pairs = np.unique(row.astype(np.int64) * BUCKETS + features)
-    held = [np.bincount(pairs[part] % BUCKETS, minlength=BUCKETS) for part in (pairs < n * BUCKETS, pairs >= n * BUCKETS)]
+    held = [np.zeros(BUCKETS), np.zeros(BUCKETS)]
+    for kind, column in enumerate((positive, unlabelled)):
+        for row, features, _ in in_parts(column):
+            held[kind] += np.bincount(np.unique(row * BUCKETS + features) % BUCKETS, minlength=BUCKETS)
     pooled = (held[0] + held[1] + 1) / (n + m + 2)
     distance = np.abs(held[0] / n - held[1] / m) / np.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
-    kept = (distance >= LEAST_Z)[features]
-    features, values, row = features[kept], values[kept], row[kept]
+    telling, parts = distance >= LEAST_Z, []
+    for first, column in ((0, positive), (n, unlabelled)):
+        for row, features, values in in_parts(column):
+            kept = telling[features]
+            parts.append((first + row[kept], features[kept], values[kept]))
+    row, features, values = (np.concatenate(x) for x in zip(*parts))
     is_positive = np.arange(n + m) < n
     model.bias = float(np.log(share / (1 - share)))
     seen, seen_bias = np.full(BUCKETS, 1e-8), 1e-8
