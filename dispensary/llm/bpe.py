@@ -31,7 +31,7 @@ from dispensary.llm.words import kept_by_process, slices
 
 #: Stands for the end of a word inside token strings; the byte alphabet has no such character.
 END = "\0"
-CACHED_STRINGS = 300_000
+CACHED_STRINGS = 150_000
 ATOM = (-1, "", "")
 DECODED_AT_ONCE = 1 << 16
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 
 from dispensary.functions.ids import stable
 from dispensary.llm.tables import load, sharing_buckets, texts, with_new_text
-from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Powers, Words, kept_by_process, slices, text_bytes, windows
+from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Words, powers, slices, text_bytes, windows
 
 PHRASE_WORDS = 10
 #: Every so many symbols of a run the position of a suffix is kept.
@@ -128,7 +128,7 @@ class Phrases:
     @classmethod
     def of(cls, items: list[str | None], column: pa.Array) -> Phrases:
         words = Words(*text_bytes(column), ALPHANUMERIC, lower=True)
-        vocabulary, symbols = np.unique(words.hashes(Powers(BYTE_STEP)), return_inverse=True)
+        vocabulary, symbols = np.unique(words.hashes(powers(BYTE_STEP)), return_inverse=True)
         known = np.zeros(1 << FILTER_BITS, bool)
         known[vocabulary >> np.uint64(64 - FILTER_BITS)] = True
         counts, by_length = words.counts(), []
@@ -149,7 +149,7 @@ class Phrases:
         none = np.zeros(0, np.int64)
         if not self.by_length:
             return none, none, found
-        hashes = words.hashes(kept_by_process(("letters",), lambda: Powers(BYTE_STEP)))
+        hashes = words.hashes(powers(BYTE_STEP))
         maybe = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
         place = np.minimum(np.searchsorted(self.vocabulary, hashes[maybe]), len(self.vocabulary) - 1)
         sure = self.vocabulary[place] == hashes[maybe]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.llm.tables import load, texts
-from dispensary.llm.words import ALPHANUMERIC, LOWER, WORD_STEP, Powers, Words, hash_spans, kept_by_process, slices, text_bytes, windows
+from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, LOWER, WORD_STEP, Words, hash_spans, kept_by_process, powers, slices, text_bytes, windows
 
 #: Phrases whose words must stand consecutively, and the label each gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -69,7 +69,7 @@ class Phrases:
     """Finds runs of whole words by the hashes of their words."""
 
     def __init__(self, phrases: dict[str, str]):
-        self.letters, self.words = Powers(0x9E3779B97F4A7C15), Powers(WORD_STEP)
+        self.letters, self.words = powers(BYTE_STEP), powers(WORD_STEP)
         self.known = [(label, *self._hash(phrase)) for phrase, label in phrases.items()]
 
     def _hash(self, phrase: str) -> tuple[int, np.uint64]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.ids import stable
 from dispensary.llm.tables import load, sharing_buckets, texts
-from dispensary.llm.words import BLANK_SEPARATED, BYTE_STEP, WORD_STEP, Powers, Words, hash_spans, kept_by_process, slices, text_bytes, windows
+from dispensary.llm.words import BLANK_SEPARATED, BYTE_STEP, WORD_STEP, Words, hash_spans, powers, slices, text_bytes, windows
 
 WINDOW, EDGE = 50, 25
 #: Links between edges are told apart by so many bits.
@@ -33,7 +33,7 @@ class Graph:
     """Edges and windows of the texts of a batch. Places count the words of all texts."""
 
     def __init__(self, column: pa.Array):
-        letters, runs = (kept_by_process((step,), lambda step=step: Powers(step)) for step in (BYTE_STEP, WORD_STEP))
+        letters, runs = powers(BYTE_STEP), powers(WORD_STEP)
         words = Words(*text_bytes(column), BLANK_SEPARATED, lower=False)
         self.first, self.hashes, self.runs = words.first, words.hashes(letters), runs
         self.starts, self.text = windows(words.first, WINDOW)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.ids import stable
 from dispensary.llm.components import components
 from dispensary.llm.tables import load, sharing_buckets, texts
-from dispensary.llm.words import BLANK_SEPARATED, BYTE_STEP, WORD_STEP, Powers, Words, hash_spans, kept_by_process, mix, slices, text_bytes, windows
+from dispensary.llm.words import BLANK_SEPARATED, BYTE_STEP, WORD_STEP, Words, hash_spans, mix, powers, slices, text_bytes, windows
 
 #: Counters of how common shingles are. Some share a counter, which only affects the order.
 COUNTERS, PARTS = 1 << 20, 256
@@ -30,7 +30,7 @@ COUNTERS, PARTS = 1 << 20, 256
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text as 64-bit hashes."""
-    letters, runs = (kept_by_process((step,), lambda step=step: Powers(step)) for step in (BYTE_STEP, WORD_STEP))
+    letters, runs = powers(BYTE_STEP), powers(WORD_STEP)
     words = Words(*text_bytes(column), BLANK_SEPARATED, lower=True)
     starts, text = windows(words.first, size)
     counts, ends = words.counts(), starts + size

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dispensary.llm.tables import load, texts
 from dispensary.llm.training import bounded_sample, held_out
-from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Powers, Words, hash_spans, kept_by_process, slices, text_bytes
+from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Words, powers, slices, text_bytes
 
 #: Documents to learn from at most: confirmed toxic ones, and unlabelled ones.
 POSITIVES, UNLABELLED = 1500, 4500
@@ -46,7 +46,7 @@ def features_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Every text counts each of its words, and its values have a sum of squares near 1.
     """
-    letters = kept_by_process(("letters",), lambda: Powers(BYTE_STEP))
+    letters = powers(BYTE_STEP)
     words = Words(*text_bytes(column), ALPHANUMERIC, lower=True)
     begun = Words.__new__(Words)
     vars(begun).update(vars(words) | {"ends": np.minimum(words.ends, words.starts + BEGINNING)})

@@ -72,9 +72,14 @@ class Powers:
         return self.up, self.down
 
 
-def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: Powers) -> np.ndarray:
+def powers(step: int) -> Powers:
+    """The powers of a step, shared by all operators in a worker."""
+    return kept_by_process(("powers", step), lambda: Powers(step))
+
+
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: Powers) -> np.ndarray:
     """64-bit hashes of ``values[start:end]`` for every pair of a start and an end."""
-    up, down = powers.upto(len(values) + 1)
+    up, down = steps.upto(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
@@ -96,9 +101,9 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
         self.lower = lower
 
-    def hashes(self, powers: Powers) -> np.ndarray:
+    def hashes(self, steps: Powers) -> np.ndarray:
         values = (BYTE_VALUES[LOWER] if self.lower else BYTE_VALUES)[self.data]
-        return hash_spans(values, self.starts, self.ends, powers)
+        return hash_spans(values, self.starts, self.ends, steps)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
