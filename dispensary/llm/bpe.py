@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.llm.tables import load, texts
-from dispensary.llm.words import kept_by_process, slices
+from dispensary.llm.words import slices
 
 #: Stands for the end of a word inside token strings; the byte alphabet has no such character.
 END = "\0"
@@ -286,8 +286,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept_by_process(("encoder", tokenizer), lambda: Encoder(tokenizer))
-        decoder = kept_by_process(("decoder", tokenizer), lambda: Decoder(tokenizer))
+        # Made for each task: kept any longer, their tables would take memory from other operators.
+        encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
         for batch in slices(batches):
             ids = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch(
