@@ -16,8 +16,11 @@ def held_out(key: str = "doc_id") -> Column:
 def bounded_sample(rows: DataFrame, by: str, size: int, key: str = "doc_id") -> DataFrame:
     """At most ``size`` rows of each value of ``by``: those with the smallest hashes of their keys.
 
-    The choice does not depend on how rows are partitioned. Spark cuts each
-    partition to its first ``size`` rows before it shuffles, so a value that most rows share is no burden.
+    The choice does not depend on how rows are partitioned. From the number of rows of a value follows
+    below which hash twice as many as wanted lie, so no more than about these are shuffled,
+    however many rows and partitions there are. Rows without a value are left out.
     """
+    counts = rows.groupBy(by).agg(F.count("*").alias("_rows"))
+    low = rows.join(counts, by).where(F.xxhash64(key) / 2.0**64 + 0.5 <= 2 * size / F.col("_rows")).drop("_rows")
     order = Window.partitionBy(by).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
+    return low.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
