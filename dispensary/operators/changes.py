@@ -9,12 +9,17 @@ sums) rather than a row-at-a-time loop.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dispensary.functions.storage import run_folder
+from dispensary.sources.tables import SCHEMAS, Tables, tables_of
+
 
 class Change(NamedTuple):
     """Per-request outcome and the new versions of the changed tables."""
@@ -23,6 +28,30 @@ class Change(NamedTuple):
     tables: dict[str, DataFrame]
 
 
+def write_change(change: Change, out: str) -> DataFrame:
+    """Write the outcomes and the new table versions to ``out``; returns the outcomes as written.
+
+    Computed figures that a table has no column for, such as session amounts and invoice
+    balances, go to ``<table>_figures.parquet`` under the table's key.
+    """
+    frames = {"_outcomes": change.result}
+    for name, df in change.tables.items():
+        declared = SCHEMAS[name].fieldNames()
+        frames[f"{name}.parquet"] = df.select(*declared)
+        if figures := [c for c in df.columns if c not in declared]:
+            frames[f"{name}_figures.parquet"] = df.select(declared[0], *figures)
+    # The writes are independent jobs, so small ones need not wait for each other.
+    with ThreadPoolExecutor(len(frames)) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(os.path.join(out, item[0])), frames.items()))
+    return change.result.sparkSession.read.schema(change.result.schema).parquet(os.path.join(out, "_outcomes"))
+
+
+def apply_and_write(change: Callable[[Tables], Change], db: Tables | SparkSession, root: str | None = None) -> DataFrame:
+    """Apply one kind of request to the tables and write the result to a fresh run folder; returns the outcomes."""
+    db = tables_of(db, root)
+    return write_change(change(db), run_folder(db.spark, change.__name__.removesuffix("_change")))
+
+
 def outcome(*rules: tuple[Column, str], ok: str = "ok") -> Column:
     """The first failing rule's reason, else ``ok``."""
     expr = None

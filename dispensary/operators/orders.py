@@ -193,7 +193,8 @@ WHERE NOT EXISTS (SELECT 1 FROM purchase_sessions s
 def session_lines(db: Tables) -> DataFrame:
     """Lines with a present medicine, with medicine and supplier names, nested per session key."""
     lines = (
-        db.purchases.join(db.medicines.select("medicine_id", "medicine_name"), "medicine_id", "inner")
+        db.purchases.where(F.col("customer_id").isNotNull() & F.col("purchase_time").isNotNull())
+        .join(db.medicines.select("medicine_id", "medicine_name"), "medicine_id", "inner")
         .join(db.distributors.select("supplier_id", "supplier_name"), "supplier_id", "left")
     )
     return lines.groupBy(*SESSION_KEY).agg(

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from dispensary.operators.checks import DOMAIN_TABLES, broken_rules
 from dispensary.sources.tables import TABLE_NAMES, Tables, load_table, tables_of
-from dispensary.streaming.common import run_folder
+from dispensary.functions.storage import run_folder
 
 SUMMARY = T.StructType(
     [

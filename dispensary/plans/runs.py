@@ -10,16 +10,19 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispensary.functions.text import or_na, timestamp_text
 from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, purchase_changes
-from dispensary.operators.billing import ledger
-from dispensary.operators.changes import Change
+from dispensary.operators.billing import balance_ledger, customer_balances, ledger
+from dispensary.operators.changes import Change, write_change
+from dispensary.operators.orders import session_totals
+from dispensary.operators.stock import allocation
+from dispensary.sources.requests import decode_change_requests, write_decoded
 from dispensary.sources.tables import SCHEMAS, Tables, check_schema, load_table, tables_of
-from dispensary.streaming.common import run_folder
+from dispensary.functions.storage import run_folder
 
 # Most addresses printed on a customer card.
 CARD_ADDRESS_CAP = 5
@@ -30,7 +33,7 @@ def customer_cards(db: "Tables | SparkSession", root: str | None = None, *, max_
     db = tables_of(db, root)
     parts = ["address_type", "street", "city", "state", "zip_code"]
     line = F.concat_ws(" | ", *[or_na(F.col(p)) for p in parts])
-    addresses = db.customer_addresses.groupBy("customer_id").agg(
+    addresses = db.customer_addresses.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.array_sort(F.collect_list(F.struct("customer_address_id", line.alias("text")))).alias("_addresses")
     )
     def raw(c: str):
@@ -232,36 +235,75 @@ def replay_change_requests(db: "Tables | SparkSession", root: str | None = None)
     return outcomes.where(F.col("outcome") != "ok")
 
 
-def write_ledger_tables(db: "Tables | SparkSession", out: str, root: str | None = None) -> None:
-    """Write invoices with their four ledger columns, and customers with their closing balance."""
-    from dispensary.operators.billing import customer_balances, ledger
+def write_ledger_tables(db: "Tables | SparkSession", out: str, root: str | None = None) -> DataFrame:
+    """Write the ledger, invoices with its four balance columns, and customers with their closing balance.
 
+    Returns the ledger as written. Customers without an invoice keep their stored balance.
+    """
     db = tables_of(db, root)
-    balances = ledger(db).select("invoice_no", "prev_balance", "total_amt_to_pay", "net_total", "curr_balance")
-    db.invoices.join(balances, "invoice_no", "left").write.mode("errorifexists").parquet(
-        os.path.join(out, "invoices.parquet")
-    )
-    closing = customer_balances(db).select("customer_id", F.col("balance").alias("_closing"))
-    accounts = db.customer_accounts.join(closing, "customer_id", "left").select(
-        *[
-            F.col("_closing").cast("decimal(10,2)").alias(c) if c == "customer_balance_amt" else F.col(c)
-            for c in db.customer_accounts.columns
-        ]
-    )
-    accounts.write.mode("errorifexists").parquet(os.path.join(out, "customer_accounts.parquet"))
+    rows = balance_ledger(db)
+    rows.write.parquet(os.path.join(out, "ledger.parquet"))
+    rows = db.spark.read.schema(rows.schema).parquet(os.path.join(out, "ledger.parquet"))
+    db.invoices.join(rows.drop("customer_id"), "invoice_no", "left").write.parquet(os.path.join(out, "invoices.parquet"))
+    last = rows.groupBy("customer_id").agg(F.struct(F.max_by("curr_balance", "invoice_no").alias("balance")).alias("last"))
+    write_accounts(db, last, F.when(F.col("last").isNull(), F.col("customer_balance_amt")).otherwise(F.col("last.balance")), out)
+    return rows
+
+
+def write_accounts(db: Tables, balances: DataFrame, balance: Column, out: str) -> None:
+    """Write customer_accounts with ``balance`` computed from the columns of ``balances`` (by customer_id)."""
+    accounts = db.customer_accounts
+    accounts.join(balances, "customer_id", "left").withColumn("customer_balance_amt", balance.cast("decimal(10,2)")).select(
+        *accounts.columns
+    ).write.parquet(os.path.join(out, "customer_accounts.parquet"))
+
+
+def balance_ledger_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Recompute the ledger and write it with the invoices and customers it changes to a fresh run folder."""
+    db = tables_of(db, root)
+    return write_ledger_tables(db, run_folder(db.spark, "balance_ledger"))
 
 
-def write_allocation(db: "Tables | SparkSession", out: str, root: str | None = None) -> None:
-    """Write every line's allocation decision and the closing stock per medicine and supplier."""
-    from dispensary.operators.stock import allocation
+def customer_balances_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Every customer's current balance, also written into a new version of the customer table."""
+    db = tables_of(db, root)
+    out = run_folder(db.spark, "customer_balances")
+    found = customer_balances(db)
+    found.write.parquet(os.path.join(out, "balances.parquet"))
+    found = db.spark.read.schema(found.schema).parquet(os.path.join(out, "balances.parquet"))
+    write_accounts(db, found.select("customer_id", "balance"), F.col("balance"), out)
+    return found
+
+
+def session_totals_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Write the session table with every session's amount to a fresh run folder and return it."""
+    db = tables_of(db, root)
+    path = os.path.join(run_folder(db.spark, "session_totals"), "purchase_sessions.parquet")
+    totals = session_totals(db)
+    totals.write.parquet(path)
+    return db.spark.read.schema(totals.schema).parquet(path)
+
 
+def decode_requests_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Write decoded requests by path, and malformed ones to a reject folder; returns both."""
+    db = tables_of(db, root)
+    out = run_folder(db.spark, "decode_change_requests")
+    decoded = decode_change_requests(db)
+    folders = [os.path.join(out, name) for name in ("requests", "rejects")]
+    write_decoded(decoded, *folders)
+    good, bad = (db.spark.read.schema(decoded.schema).parquet(folder).select(*decoded.columns) for folder in folders)
+    return good.unionByName(bad)
+
+
+def write_allocation(db: "Tables | SparkSession", out: str, root: str | None = None) -> DataFrame:
+    """Write every line's allocation decision and the closing stock per medicine and supplier; returns the decisions."""
     decisions, closing = allocation(tables_of(db, root))
-    decisions.write.mode("errorifexists").parquet(os.path.join(out, "allocation.parquet"))
-    closing.write.mode("errorifexists").parquet(os.path.join(out, "stocks.parquet"))
+    decisions.write.parquet(os.path.join(out, "allocation.parquet"))
+    closing.write.parquet(os.path.join(out, "stocks.parquet"))
+    return decisions.sparkSession.read.schema(decisions.schema).parquet(os.path.join(out, "allocation.parquet"))
 
 
-def write_change(change: Change, out: str) -> None:
-    """Write a change operator's per-request outcomes and its new table versions to ``out``."""
-    change.result.write.mode("errorifexists").parquet(os.path.join(out, "_outcomes"))
-    for name, df in change.tables.items():
-        df.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(os.path.join(out, f"{name}.parquet"))
+def allocate_stock_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Decide every purchase line against the opening stock and write the decisions and the closing stock."""
+    db = tables_of(db, root)
+    return write_allocation(db, run_folder(db.spark, "allocate_stock"))

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from dispensary.operators.orders import SESSION_KEY
 from dispensary.sources.tables import Tables, tables_of
-from dispensary.streaming.common import read_batches, run_available, run_folder, table_stream, write_batch
+from dispensary.functions.storage import run_folder
+from dispensary.streaming.common import read_batches, run_available, table_stream, write_batch
 
 SESSION_DELAY = "31 days"
 

@@ -1,7 +1,9 @@
+import json
 import os
 import tempfile
+from urllib.parse import parse_qs
 
-from dispensary.operators import purchase_changes
+from dispensary.operators import invoice_changes, purchase_changes
 from dispensary.plans import runs
 from dispensary.sources.tables import Tables, load_table
 
@@ -27,3 +29,41 @@ def test_written_change_continues_as_tables(spark, sf):
     assert after.count() >= before.count()
     outcomes = spark.read.parquet(os.path.join(out, "_outcomes"))
     assert outcomes.count() == purchase_changes.receive_stock(db).count()
+
+
+def test_received_stock_is_written(spark, sf, tmp_path):
+    out = str(tmp_path / "stock")
+    outcomes = runs.write_change(purchase_changes.receive_stock_change(Tables.open(spark, sf)), out)
+    accepted = {r.seq for r in outcomes.where("outcome = 'ok'").collect()}
+    want = {(r.medicine_id, r.supplier_id): r.stock_quantity for r in load_table(spark, sf, "stocks").collect()}
+    log = load_table(spark, sf, "activity_log").where("path = '/admin/stock/receive'").dropDuplicates(["log_id"])
+    for r in log.collect():
+        if r.log_id in accepted:
+            if r.content_type == "application/json":
+                fields = json.loads(r.body)
+            else:
+                fields = {name: values[0] for name, values in parse_qs(r.body).items()}
+            pair = int(fields["medicine_id"]), int(fields["supplier_id"])
+            want[pair] = want.get(pair, 0) + int(fields["quantity"])
+    assert accepted
+    assert {(r.medicine_id, r.supplier_id): r.stock_quantity for r in load_table(spark, out, "stocks").collect()} == want
+
+
+def test_settled_invoices_are_written_with_their_balance(spark, sf, tmp_path):
+    out = str(tmp_path / "settled")
+    outcomes = runs.write_change(invoice_changes.settle_invoices_change(Tables.open(spark, sf)), out)
+    want = {r.payment_id: r.invoice_balance for r in outcomes.where("outcome = 'ok'").collect()}
+    figures = spark.read.parquet(os.path.join(out, "invoices_figures.parquet"))
+    paid = load_table(spark, out, "invoices").join(figures, "invoice_no").where("curr_balance is not null")
+    assert want
+    assert {r.payment_id: r.curr_balance for r in paid.collect()} == want
+
+
+def test_runs_return_what_they_write(spark, sf):
+    ledger = {r.customer_id: r for r in sorted(runs.balance_ledger_run(spark, sf).collect(), key=lambda r: r.invoice_no)}
+    for row in runs.customer_balances_run(spark, sf).where("invoices > 0").collect():
+        assert row.balance == ledger[row.customer_id].curr_balance
+    posts = load_table(spark, sf, "activity_log").where("http_method = 'POST'").select("log_id").distinct()
+    assert runs.decode_requests_run(spark, sf).count() == posts.count()
+    sessions = {r.purchase_session_id for r in load_table(spark, sf, "purchase_sessions").collect()}
+    assert sessions <= {r.purchase_session_id for r in runs.session_totals_run(spark, sf).collect()}
