@@ -30,6 +30,8 @@ SAMPLED = 8
 #: Items are searched in blocks of so many bytes of text; each block is one pass over the documents.
 BLOCK_BYTES = 32 << 20
 FILTER_BITS = 20
+#: Text of one index; every index is searched for all phrases.
+SHARD_BYTES = 1 << 20
 
 
 class WaveletMatrix:
@@ -222,7 +224,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(phrases)  # a block of bounded size
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, limit=SHARD_BYTES):
                 words = Words(*text_bytes(batch.column("text")), ALPHANUMERIC, lower=True)
                 starts, ends, items = shared.value.find(words)
                 spans = spans_of(hit_words(len(words.starts), starts, ends), words.first)

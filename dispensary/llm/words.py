@@ -15,7 +15,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+#: Larger slices take as much time for each byte, but a worker then holds arrays many times their size.
+SLICE_BYTES = 1 << 19
 
 
 def kept_by_process(key: tuple, make: Callable[[], object]) -> object:
