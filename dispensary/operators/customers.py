@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dispensary.operators.catalog import CUSTOMER_FALLBACK_IMAGE, image_uri
 from dispensary.sources.tables import Tables, tables_of
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -108,6 +109,39 @@ FROM customer_accounts c
 """
 
 
+def rows_per_customer(df: DataFrame, columns: list[str], alias: str) -> DataFrame:
+    """Child rows per customer as structs, by their first column."""
+    rows = F.array_sort(F.collect_list(F.struct(*columns)))
+    return df.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(rows.alias(alias))
+
+
+def customer_account_pages(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Every customer's profile with the address of their photo and all their address and feedback rows as stored."""
+    db = tables_of(db, root)
+    profile = ["customer_id", "customer_created_at", "customer_name", "customer_email", "customer_ph_no", "customer_balance_amt"]
+    accounts = db.customer_accounts.select(*profile, image_uri("customer_photo", CUSTOMER_FALLBACK_IMAGE).alias("photo"))
+    for table, name in (("customer_addresses", "addresses"), ("feedbacks", "feedbacks")):
+        children = rows_per_customer(db[table], [c for c in db[table].columns if c != "customer_id"], name)
+        empty = F.array().cast(children.schema[name].dataType)
+        accounts = accounts.join(children, "customer_id", "left").withColumn(name, F.coalesce(name, empty))
+    return accounts
+
+
+CUSTOMER_ACCOUNT_PAGES_SQL = """
+SELECT c.customer_id, customer_created_at, customer_name, customer_email, customer_ph_no, customer_balance_amt,
+       CASE WHEN customer_photo IS NULL THEN '/img/defaultPhoto.jpg'
+            ELSE 'data:image/jpeg;base64,' || base64(customer_photo) END AS photo,
+       COALESCE(a.rows, []) AS addresses, COALESCE(f.rows, []) AS feedbacks
+FROM customer_accounts c
+LEFT JOIN (SELECT customer_id, list({'customer_address_id': customer_address_id, 'address_type': address_type,
+             'street': street, 'city': city, 'state': state, 'zip_code': zip_code} ORDER BY customer_address_id) AS rows
+           FROM customer_addresses GROUP BY customer_id) a ON a.customer_id = c.customer_id
+LEFT JOIN (SELECT customer_id, list({'feedback_id': feedback_id, 'rating': rating, 'feedback_text': feedback_text,
+             'feedback_date': feedback_date} ORDER BY feedback_id) AS rows
+           FROM feedbacks GROUP BY customer_id) f ON f.customer_id = c.customer_id
+"""
+
+
 def customer_profiles_for(db: Tables, ids: DataFrame) -> DataFrame:
     """Profile rows with address and feedback ids for the customers in ``ids``."""
     addresses = ids_per_customer(db.customer_addresses, "customer_address_id", "address_ids")

@@ -226,6 +226,44 @@ def session_history(db: "Tables | SparkSession", root: str | None = None) -> Dat
     )
 
 
+def open_carts(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Sessions without an invoice, newest first, with the customer's name and e-mail and all details of their lines."""
+    db = tables_of(db, root)
+    accounts = db.customer_accounts.select("customer_id", "customer_name", "customer_email")
+    medicines = db.medicines.select("medicine_id", "medicine_name", "medicine_composition", "medicine_price")
+    line = F.struct(
+        "purchase_id", *medicines.columns, "supplier_id", "supplier_name", "purchased_quantity", "total_amt"
+    )
+    return (
+        db.purchases.where(F.col("customer_id").isNotNull() & F.col("purchase_time").isNotNull())
+        .join(invoiced_keys(db), SESSION_KEY, "left_anti")
+        .join(medicines, "medicine_id")
+        .join(db.distributors.select("supplier_id", "supplier_name"), "supplier_id", "left")
+        .groupBy(*SESSION_KEY)
+        .agg(F.sum("total_amt").alias("amount"), F.array_sort(F.collect_list(line)).alias("lines"))
+        .join(accounts, "customer_id")
+        .select(*accounts.columns, "purchase_time", "amount", "lines")
+        .orderBy(F.desc("purchase_time"), "customer_id")
+    )
+
+
+OPEN_CARTS_SQL = (
+    "WITH "
+    + _INVOICED_KEYS_SQL
+    + """
+SELECT a.customer_id, a.customer_name, a.customer_email, c.purchase_time, SUM(c.total_amt)::DECIMAL(20,2) AS amount,
+       list({'purchase_id': c.purchase_id, 'medicine_id': c.medicine_id, 'medicine_name': c.medicine_name,
+             'medicine_composition': c.medicine_composition, 'medicine_price': c.medicine_price,
+             'supplier_id': c.supplier_id, 'supplier_name': d.supplier_name,
+             'purchased_quantity': c.purchased_quantity, 'total_amt': c.total_amt} ORDER BY c.purchase_id) AS lines
+FROM cart c JOIN customer_accounts a USING (customer_id)
+LEFT JOIN distributors d ON d.supplier_id = c.supplier_id
+WHERE c.purchase_time IS NOT NULL
+GROUP BY a.customer_id, a.customer_name, a.customer_email, c.purchase_time
+"""
+)
+
+
 def invoice_status(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
     """Whether each session is invoiced, under its smallest invoice number."""
     db = tables_of(db, root)

@@ -34,9 +34,7 @@ def admin_reports(db: Tables, as_of: dt.date = catalog.DEFAULT_AS_OF) -> dict[st
         "sellable_by_supplier": catalog.sellable_by_supplier(db, as_of=as_of),
         "total_income": customers.total_income(db),
         "admin_income": billing.admin_income(db),
-        "open_carts": orders.session_history(db).join(
-            orders.invoiced_keys(db), orders.SESSION_KEY, "left_anti"
-        ),
+        "open_carts": orders.open_carts(db),
         "session_history": orders.session_history(db),
         "invoice_register": billing.invoice_register(db),
         "payment_register": customers.payment_register(db),
@@ -48,7 +46,7 @@ def admin_reports(db: Tables, as_of: dt.date = catalog.DEFAULT_AS_OF) -> dict[st
 def customer_reports(db: Tables, as_of: dt.date = catalog.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Per-customer reports keyed by customer_id (the catalogue is shared by all)."""
     return {
-        "profile": customers.customer_directory(db),
+        "account": customers.customer_account_pages(db),
         "sellable_catalog": catalog.sellable_catalog(db, as_of=as_of).withColumn(
             "customer_id", F.lit(None).cast("bigint")
         ),
