@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from dispensary.functions.text import or_na, timestamp_text
 from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, purchase_changes
-from dispensary.operators.billing import balance_ledger, customer_balances, ledger
+from dispensary.operators.billing import append_notices, balance_ledger, customer_balances, invoice_notices, ledger
 from dispensary.operators.changes import Change, write_change
 from dispensary.operators.orders import session_totals
 from dispensary.operators.stock import allocation
@@ -307,3 +307,12 @@ def allocate_stock_run(db: "Tables | SparkSession", root: str | None = None) ->
     """Decide every purchase line against the opening stock and write the decisions and the closing stock."""
     db = tables_of(db, root)
     return write_allocation(db, run_folder(db.spark, "allocate_stock"))
+
+
+def invoice_notices_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Append the notices of all invoices to the outbox of a fresh run folder and return the outbox."""
+    db = tables_of(db, root)
+    path = os.path.join(run_folder(db.spark, "invoice_notices"), "outbox.parquet")
+    notices = invoice_notices(db)
+    append_notices(notices, path)
+    return db.spark.read.schema(notices.schema).parquet(path)

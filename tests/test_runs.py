@@ -67,3 +67,13 @@ def test_runs_return_what_they_write(spark, sf):
     assert runs.decode_requests_run(spark, sf).count() == posts.count()
     sessions = {r.purchase_session_id for r in load_table(spark, sf, "purchase_sessions").collect()}
     assert sessions <= {r.purchase_session_id for r in runs.session_totals_run(spark, sf).collect()}
+
+
+def test_notices_are_appended_once(spark, odd, tmp_path):
+    from dispensary.operators.billing import append_notices, invoice_notices
+
+    notices, outbox = invoice_notices(spark, odd), str(tmp_path / "outbox.parquet")
+    append_notices(notices.where("invoice_no % 2 = 0"), outbox)
+    append_notices(notices, outbox)
+    append_notices(notices, outbox)
+    assert sorted(spark.read.parquet(outbox).collect()) == sorted(notices.collect())

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -112,3 +113,20 @@ def test_balance_stream_equals_batch(spark, sf, split_source):
     want = _rows(balances.stream_balances_batch(spark, sf), cols)
     assert got == want
     assert len(got) > 0
+
+
+def test_late_and_reshipped_requests_are_decoded_once(spark, tmp_path):
+    from dispensary.sources.tables import SCHEMAS
+    from dispensary.streaming import decode_stream
+
+    # Requests made up for this test: the second comes nine days late, and both are shipped again after it.
+    def row(log_id, day):
+        form = "application/x-www-form-urlencoded"
+        return (log_id, dt.datetime(2025, 1, day), "10.0.0.1", "POST", "/customer/checkout", form, "customer_id=1", None, None, 200)
+
+    out, rejects, checkpoint, source = (str(tmp_path / n) for n in ("out", "rejects", "checkpoint", "source"))
+    os.mkdir(source)
+    for n, rows in enumerate([[row(1, 10)], [row(2, 1)], [row(1, 10), row(2, 1)]]):
+        _split(spark.createDataFrame(rows, SCHEMAS["activity_log"]), source, f"activity_log{n}", 1, "log_id")
+        decode_stream.decode_stream(spark, source, out, rejects, checkpoint, files_per_batch=1)
+    assert _rows(decode_stream.read_decoded(spark, out, rejects), ["seq", "status"]) == [(1, "ok"), (2, "ok")]
