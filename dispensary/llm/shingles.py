@@ -4,7 +4,8 @@ Shingles are put in one order, rare ones first. Two similar sets must share a sh
 within their first few, the prefix, so only documents that meet there are compared.
 
 Documents with the same set form a class, and classes with the same size and prefix
-form a group; groups are paired first and their members compared after. Which document
+form a group; groups are paired first and their members compared after, those of one group
+by the shingles that follow their common prefix. Which document
 reaches which is what counts, so a pair is compared only while its two
 documents are not connected yet. A large family of copies then needs about as many comparisons as
 it has members.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +74,24 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return counts.ravel()
 
 
-def with_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def in_order(held: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Shingles ranked by how common they are, then by their hash."""
+    rank = np.minimum(counts[held >> np.uint64(44)], 0x7FFF).astype(np.uint64) << np.uint64(48)
+    return np.sort(rank | (held & np.uint64(0xFFFFFFFFFFFF))).astype(np.int64)
+
+
+def prefix_length(n: int, percent: int) -> int:
+    """Of sets with ``n`` shingles, how many of the first ones cannot all be missing from a similar set."""
+    return n - (percent * n + 99) // 100 + 1 if n else 0
+
+
+def lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)])))
+
+
+def with_prefixes(docs: DataFrame, common: Broadcast, size: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_key (the same for equal sets) and the prefix of each document."""
-    common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))  # 4 MB at any input size
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -83,20 +100,35 @@ def with_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(held)
                 sizes.append(n)
                 keys.append(int(np.sum(mix(held))).to_bytes(8, "little") + int(np.sum(mix(held ^ np.uint64(WORD_STEP)))).to_bytes(8, "little"))
-                # Rank by how common a shingle is, then by its hash.
-                rank = np.minimum(common.value[held >> np.uint64(44)], 0x7FFF).astype(np.uint64) << np.uint64(48)
-                ranked = np.sort(rank | (held & np.uint64(0xFFFFFFFFFFFF)))
-                prefixes.append(ranked[: n - (percent * n + 99) // 100 + 1].astype(np.int64) if n else ranked[:0].astype(np.int64))
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)])))
+                prefixes.append(in_order(held, common.value)[: prefix_length(n, percent)])
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), prefix],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists(prefixes)],
                 ["doc_id", "n_shingles", "set_key", "prefix"],
             )
 
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, prefix array<long>")
 
 
+def after_prefixes(docs: DataFrame, common: Broadcast, size: int, percent: int) -> DataFrame:
+    """id, n_shingles and ``following``, the shingles after the prefix by which documents with the same prefix meet.
+
+    Two sets of n shingles are similar if they share 2n * percent / (100 + percent). With the prefix in common,
+    the first shingle they share after it can have at most the others before it.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sizes, following = [], []
+            for held in shingle_sets(batch.column("text"), size):
+                n = len(held)
+                start, least = prefix_length(n, percent), -(-2 * percent * n // (100 + percent))
+                sizes.append(n)
+                following.append(in_order(held, common.value)[start : start + n - least + 1])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), lists(following)], ["id", "n_shingles", "following"])
+
+    return docs.mapInArrow(describe, "id long, n_shingles long, following array<long>")
+
+
 def similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     docs = sharing_buckets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
@@ -120,7 +152,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     repeated rows stay repeated; rows without a doc_id are described but not linked.
     """
     docs = texts(docs)
-    described = stable(with_prefixes(docs, size, percent))
+    common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))  # 4 MB at any input size
+    described = stable(with_prefixes(docs, common, size, percent))
     keyed = described.where("doc_id is not null and n_shingles > 0")
     by_set = keyed.groupBy("n_shingles", "set_key").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
     classes = stable(
@@ -140,7 +173,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     first = stable(within.unionByName(star_pairs(met, percent)))
     links = stable(similar(first, docs, size, percent))
     known = components(links)
-    rest = stable(open_pairs(met, members, known, percent))
+    whole = stable(members.join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    # A group whose members lie in different components meets itself, too.
+    parted = whole.groupBy("group").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+    apart = stable(whole.join(parted.select("group"), "group"))
+    following = after_prefixes(sharing_buckets(docs, apart.select(F.col("id").alias("doc_id"))), common, size, percent)
+    inside = apart.join(following, ["id", "n_shingles"]).select(*whole.columns, F.posexplode("following").alias("place", "shingle"))
+    inside = stable(inside.withColumn("shingle", F.xxhash64("group", "shingle")))
+    between = met.select("shingle", "place", "group").join(whole, "group")
+    rest = stable(open_pairs(between.unionByName(inside), percent))
     more = stable(similar(rest, docs, size, percent))
     if not more.isEmpty():
         known = components(links.unionByName(more))
@@ -168,11 +209,8 @@ def star_pairs(met: DataFrame, percent: int) -> DataFrame:
     return pairs.groupBy(F.col("own.group").alias("b")).agg(F.min("first.group").alias("a")).select("a", "b")
 
 
-def open_pairs(met: DataFrame, members: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """All pairs of members that meet in a prefix and are not connected yet."""
-    whole = members.join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    # A group whose members lie in different components meets itself, too.
-    spread = met.select("shingle", "place", "group").join(whole, "group")
+def open_pairs(spread: DataFrame, percent: int) -> DataFrame:
+    """All pairs of members that meet in a shingle and are not connected yet."""
     mixed = spread.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     spread = spread.join(mixed.where("low < high").select("shingle"), "shingle")
     a, b = spread.alias("a"), spread.alias("b")

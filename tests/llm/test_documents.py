@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from dispensary.llm import decontamination, passages, shingles
@@ -56,6 +57,17 @@ def test_near_duplicates_match_all_pairs(as_docs, texts, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for k in sets if component[k] == k)
 
 
+def test_near_duplicates_with_the_same_rare_shingles(as_docs, monkeypatch):
+    # With equal counters many triples share their first shingles; the smallest id is similar to neither of the other two.
+    monkeypatch.setattr(shingles, "shingle_counts", lambda docs, size: np.zeros(shingles.COUNTERS, np.uint32))
+    texts, want = [], {}
+    for n in range(0, 120, 3):
+        words = [f"w{n}x{k}" for k in range(23)]
+        texts += [(n, " ".join([*words[:21], "other", "end"])), (n + 1, " ".join(words)), (n + 2, " ".join([*words[:22], "last"]))]
+        want |= {n: n, n + 1: n + 1, n + 2: n + 1}
+    assert {r.doc_id: r.component_id for r in shingles.near_duplicates(as_docs(texts), 4, 85).collect()} == want
+
+
 def test_removed_passages_match_all_windows(as_docs, texts):
     first, want = {}, {}
     for key, text in sorted(texts, key=lambda t: t[0]):
