@@ -10,7 +10,7 @@ random string as it has characters, but few for a name or a phrase.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ SENSITIVE = re.compile(
 STRING_BYTES = np.zeros(256, bool)
 STRING_BYTES[[*b"+/_=-", *(b for b in range(128) if chr(b).isalnum())]] = True
 LEAST_STRING = 16
+#: What stands between equals signs in a string; those at its end are padding of the last part.
+PART = re.compile(r"[^=]+(?:=+\Z)?")
 #: How far before a string a sensitive word may stand, and how much text around it is read first.
 REACH, AROUND = 64, 256
 #: Compressed bytes per character from which a string counts as new.
@@ -99,14 +101,28 @@ def find_spans(text: str, strings: list[tuple[int, int]], novelty: Novelty) -> l
         for kind, pattern in ((1, ACCESS), (2, HEX)):
             spans += [(m.start(), kind, m.end()) for m in pattern.finditer(text, start, end)]
     known = [(start, end) for start, _, end in spans]
+
+    def is_new(start: int, end: int) -> bool:
+        if end - start < LEAST_STRING or any(a < end and start < b for a, b in known):
+            return False
+        return bool(SENSITIVE.search(text, max(0, start - REACH), start)) and novelty(text, start, end) >= NOVELTY
+
     for start, end in strings:
-        if any(a < end and start < b for a, b in known) or not SENSITIVE.search(text, max(0, start - REACH), start):
-            continue
-        if novelty(text, start, end) >= NOVELTY:
-            spans.append((start, 3, end))
+        spans += [(a, 3, b) for a, b in new_strings(text, start, end, is_new)]
     return sorted(spans)
 
 
+def new_strings(text: str, start: int, end: int, is_new: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """What is new in a string: the value after a sensitive name like ``signature=``, else all of it, else single parts."""
+    parts = [part.span() for part in PART.finditer(text, start, end)]
+    value = next((at for at, _ in parts[1:] if SENSITIVE.search(text, max(start, at - REACH), at)), start)
+    wholes = list(dict.fromkeys([(value, end), (start, end)]))
+    for whole in wholes:
+        if is_new(*whole):
+            return [whole]
+    return [part for part in parts if part not in wholes and is_new(*part)]
+
+
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 SPAN_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
