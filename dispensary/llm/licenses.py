@@ -4,6 +4,8 @@ A notice of which up to k characters may be changed, lost or added is cut into
 k + 1 pieces. However the errors fall, one piece stays whole, so the places of
 the pieces are the only places to look at. There the notice is matched with the
 bounded-error search of the regex library, which gives the span and its edits.
+Notices often wrap inside a comment, so blanks, line ends and comment marks between
+two words are read as one space and are no errors.
 """
 
 from __future__ import annotations
@@ -36,12 +38,37 @@ NOTICES = {
 #: One error is allowed for so many characters of a notice.
 CHARACTERS_PER_ERROR = 12
 
+BLANKS = np.zeros(256, bool)
+BLANKS[[0x20, *range(0x09, 0x0E)]] = True
+#: Blanks, and the marks that begin or end comments and their lines.
+BETWEEN_WORDS = BLANKS.copy()
+BETWEEN_WORDS[[*b"*/#;%!-+|:<>'\""]] = True
+
+
+def one_space(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case bytes with one space for each run of blanks and comment marks, where each byte came from, and where each text begins.
+
+    Marks without a blank, as in ``and/or``, stay.
+    """
+    runs = Words(data, offsets, BETWEEN_WORDS, lower=False)
+    blanks = np.concatenate([[0], np.cumsum(BLANKS[data])])
+    blank = blanks[runs.ends] > blanks[runs.starts]
+    starts, ends = runs.starts[blank], runs.ends[blank]
+    steps = np.zeros(len(data) + 1, np.int8)
+    steps[starts + 1] += 1
+    steps[ends] -= 1
+    lowered = LOWER[data]
+    lowered[starts] = 0x20
+    kept = np.flatnonzero(np.cumsum(steps[:-1], dtype=np.int8) == 0)
+    return lowered[kept], kept, np.searchsorted(kept, offsets)
+
 
 class Notice:
-    """A notice with its allowed errors, its pieces and its pattern; works on lower-case UTF-8."""
+    """A notice with its allowed errors, its pieces and its pattern; works on lower-case UTF-8 with single spaces."""
 
     def __init__(self, text: str, label: str):
-        self.text, self.label = text.encode(), label
+        data = np.frombuffer(text.encode(), np.uint8)
+        self.text, self.label = one_space(data, np.array([0, len(data)]))[0].tobytes(), label
         self.errors = len(self.text) // CHARACTERS_PER_ERROR
         cuts = np.linspace(0, len(self.text), self.errors + 2).astype(int)
         self.pieces = [(int(a), self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -114,13 +141,15 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
             for text, word, label in exact.find(words):
                 by_phrase[text].append({"word": word, "label": label})
             by_notice: list[list] = [[] for _ in range(batch.num_rows)]
-            whole = LOWER[data].tobytes()
+            spaced, origin, begins = one_space(data, offsets)
+            whole = spaced.tobytes()
             for notice in fuzzy:
                 # Search all texts at once for the pieces, then only the texts that hold one.
                 hits = [place for _, piece in notice.pieces for place in places(whole, piece)]
-                for text in np.unique(np.searchsorted(offsets, hits, "right") - 1).tolist():
-                    for (start, end), edits in notice.find(whole[offsets[text] : offsets[text + 1]]).items():
-                        by_notice[text].append({"start": start, "end": end, "label": notice.label, "edits": edits, "size": len(notice.text)})
+                for text in np.unique(np.searchsorted(begins, hits, "right") - 1).tolist():
+                    for span, edits in notice.find(whole[begins[text] : begins[text + 1]]).items():
+                        start, end = (int(origin[begins[text] + at] - offsets[text]) for at in (span[0], span[1] - 1))
+                        by_notice[text].append({"start": start, "end": end + 1, "label": notice.label, "edits": edits, "size": len(notice.text)})
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(words.counts()), pa.array(by_phrase, PHRASE_TYPE), pa.array(by_notice, NOTICE_TYPE)],
                 ["doc_id", "n_words", "phrases", "notices"],
