@@ -3,7 +3,8 @@
 A host name like ``cheapmeds`` hides two words. The split with the likeliest words, by how
 often each occurs in the pages, is found with Viterbi's algorithm. Addresses that a rule decides are
 the examples from which naive Bayes learns which words stand in allowed and in blocked
-addresses; it decides the others.
+addresses; it decides the others. Counts of words and tokens stay in Spark tables, so
+rare ones count too, and only those that an address needs travel to it.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispensary.functions.ids import stable
 from dispensary.llm.tables import load
 
 #: Verdict, host and path of each rule. A rule fits its host and all hosts below it.
@@ -26,10 +28,11 @@ RULES = [
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 ]
-#: The segmenter knows so many of the most frequent words of the pages.
-VOCABULARY = 50_000
 LONGEST_WORD = 24
 NAME = re.compile(r"[a-z]+|[^\W_]+")
+LETTERS = re.compile(r"[a-z]+")
+#: Rows of substrings in an Arrow batch.
+BATCH_ROWS = 10_000
 
 
 def with_parts(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -52,21 +55,22 @@ def rule_column(rules: list[tuple[str, str, str]], part: int) -> Column:
 
 @dataclass
 class Segmenter:
-    """Splits names into known words; a part that is no word costs more with each letter."""
+    """Splits names into known words; a part that is no word costs more with each letter.
+
+    ``n_words`` is how many words the pages hold, if ``counts`` has only some of them.
+    """
 
     counts: dict[str, int]
-    seen: dict[str, list[str]] = field(default_factory=dict)
+    n_words: int | None = None
 
     def __post_init__(self) -> None:
-        self.total = math.log(sum(self.counts.values()) + 1)
+        self.total = math.log((sum(self.counts.values()) if self.n_words is None else self.n_words) + 1)
 
     def cost(self, word: str) -> float:
         known = self.counts.get(word)
         return self.total - math.log(known) if known else self.total + 3.0 * len(word)
 
     def split(self, name: str) -> list[str]:
-        if name in self.seen:
-            return self.seen[name]
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             best.append(min((best[start][0] + self.cost(name[start:end]), start) for start in range(max(0, end - LONGEST_WORD), end)))
@@ -75,23 +79,68 @@ class Segmenter:
             start = best[end][1]
             words.append(name[start:end])
             end = start
-        if len(self.seen) >= VOCABULARY:
-            self.seen.clear()
-        self.seen[name] = words[::-1]
-        return self.seen[name]
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of the host and path, marked by where they stand. Numbers count as one word."""
-        found = [f"host:{word}" for name in NAME.findall(host) for word in self.split(name)]
-        return found + [f"path:{'0' if part.isdigit() else part}" for part in NAME.findall(path.lower())]
+        return words[::-1]
 
 
-def word_counts(pages: DataFrame, html: str = "html") -> dict[str, int]:
-    """Counts over all pages of the most frequent words outside of tags."""
+def word_counts(pages: DataFrame, html: str = "html") -> DataFrame:
+    """word and count of all words outside of tags."""
     words = F.explode(F.split(F.lower(F.regexp_replace(html, r"<[^>]*>", " ")), r"[^a-z]+"))
-    counts = pages.select(words.alias("word")).where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
-    return {row["word"]: row["count"] for row in top}
+    return pages.select(words.alias("word")).where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count()
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """name and ``words``, its likeliest split, for distinct names. Each name gets the counts of the words that it contains."""
+    n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+
+    def substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple[str, str]] = []
+            for name in batch.column("name").to_pylist():
+                for run in LETTERS.finditer(name):
+                    for start in range(*run.span()):
+                        rows += [(name, name[start:end]) for end in range(start + 1, min(run.end(), start + LONGEST_WORD) + 1)]
+                        if len(rows) >= BATCH_ROWS:
+                            yield as_batch(rows)
+                            rows = []
+            yield as_batch(rows)
+
+    def as_batch(rows: list[tuple[str, str]]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([row[side] for row in rows], pa.string()) for side in (0, 1)], ["name", "word"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column("name").to_pylist(), batch.column("known").to_pylist())
+            words = [Segmenter({x["word"]: x["count"] for x in known or []}, n_words).split(name) for name, known in rows]
+            yield pa.record_batch([batch.column("name"), pa.array(words, pa.list_(pa.string()))], ["name", "words"])
+
+    held = names.mapInArrow(substrings, "name string, word string").distinct().join(counts, "word")
+    known = held.groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    return names.join(known, "name", "left").select("name", "known").mapInArrow(split, "name string, words array<string>")
+
+
+def address_tokens(addresses: DataFrame, counts: DataFrame) -> DataFrame:
+    """address, ruled, n, place and token: words of the host and path, marked by where they stand. Numbers in paths count as one word."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, names, tokens = [], [], [], []
+            for row, (host, path) in enumerate(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())):
+                hosts, paths = NAME.findall(host), NAME.findall(path.lower())
+                rows += [row] * (len(hosts) + len(paths))
+                places += range(len(hosts) + len(paths))
+                names += [*hosts, *[None] * len(paths)]
+                tokens += [*[None] * len(hosts), *(f"path:{'0' if part.isdigit() else part}" for part in paths)]
+            kept = batch.select(["address", "ruled", "n"]).take(pa.array(rows, pa.int64()))
+            columns = [*kept.columns, pa.array(places, pa.int64()), pa.array(names, pa.string()), pa.array(tokens, pa.string())]
+            yield pa.record_batch(columns, ["address", "ruled", "n", "place", "name", "token"])
+
+    found = stable(addresses.mapInArrow(parts, "address long, ruled string, n long, place long, name string, token string"))
+    names = found.where("name is not null").select("name").distinct()
+    hosts = found.where("name is not null").drop("token").join(split_names(names, counts), "name")
+    hosts = hosts.select("address", "ruled", "n", "place", F.posexplode("words").alias("within", "word"))
+    hosts = hosts.select("address", "ruled", "n", F.struct("place", "within").alias("place"), F.concat(F.lit("host:"), "word").alias("token"))
+    paths = found.where("name is null").select("address", "ruled", "n", F.struct("place", F.lit(0).alias("within")).alias("place"), "token")
+    return hosts.unionByName(paths)
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -100,41 +149,30 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFr
     One row per input row. If no rule decides any address, or words weigh as much for either side, the verdict is allow.
     """
     ruled = with_parts(pages).withColumns({"rule": rule_column(rules, 1), "ruled": rule_column(rules, 0)})
-    segmenter = Segmenter(word_counts(pages))
+    addresses = ruled.groupBy("host", "path", "ruled").agg(F.count("*").alias("n"))
+    addresses = stable(addresses.withColumn("address", F.monotonically_increasing_id()))
+    tokens = stable(address_tokens(addresses, stable(word_counts(pages))))
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch.column(name).to_pylist() for name in ("host", "path", "ruled")))
-            pairs = [(token, verdict) for host, path, verdict in rows for token in segmenter.tokens(host, path)]
-            yield pa.record_batch([pa.array(x, pa.string()) for x in ([p[0] for p in pairs], [p[1] for p in pairs])], ["token", "ruled"])
-
-    learned = ruled.where("ruled is not null").select("host", "path", "ruled").mapInArrow(examples, "token string, ruled string")
-    blocked = F.count_if(F.col("ruled") == "block")
-    tokens = learned.groupBy("token").agg(blocked.alias("block"), (F.count("*") - blocked).alias("allow"))
-    top = tokens.orderBy(F.desc(F.col("block") + F.col("allow")), "token").limit(VOCABULARY).collect()
-    sides = ruled.groupBy("ruled").count().where("ruled is not null").collect()
-    odds = log_odds({row["token"]: (row["block"], row["allow"]) for row in top}, {row["ruled"]: row["count"] for row in sides})
+    side = lambda verdict: F.coalesce(F.sum(F.when(F.col("ruled") == verdict, F.col("n"))), F.lit(0))
+    learned = stable(tokens.where("ruled is not null").groupBy("token").agg(side("block").alias("block"), side("allow").alias("allow")))
+    seen = learned.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("block", "allow")), F.count("*")).first()
+    block, allow = seen[0] + seen[2] + 1, seen[1] + seen[2] + 1
+    n_block, n_allow = addresses.agg(side("block"), side("allow")).first()
+    prior = math.log((n_block + 1) / (n_allow + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = lambda x: math.log((x["block"] + 1) / block) - math.log((x["allow"] + 1) / allow)
         for batch in batches:
-            rows = zip(*(batch.column(name).to_pylist() for name in ("host", "path", "ruled")))
-            scores = [
-                None if verdict else odds[""] + sum(odds.get(token, 0.0) for token in segmenter.tokens(host, path))
-                for host, path, verdict in rows
-            ]
-            yield batch.append_column("score", pa.array(scores, pa.float64()))
-
+            scores = [prior + sum(map(weight, found or [])) for found in batch.column("found").to_pylist()]
+            yield pa.record_batch([batch.column("host"), batch.column("path"), pa.array(scores, pa.float64())], ["host", "path", "score"])
+
+    # Weights are added in the order of the address, so that equal addresses always get equal scores.
+    found = tokens.where("ruled is null").join(learned, "token").groupBy("address")
+    found = found.agg(F.array_sort(F.collect_list(F.struct("place", "block", "allow"))).alias("found"))
+    scores = addresses.where("ruled is null").join(found, "address", "left").select("host", "path", "found")
+    scores = scores.mapInArrow(score, "host string, path string, score double")
     judged = F.coalesce("ruled", F.when(F.col("score") > 0, "block").otherwise("allow"))
-    return ruled.mapInArrow(score, "page_id long, host string, path string, rule string, ruled string, score double").select(
-        "page_id", "host", "path", "rule", judged.alias("verdict"), "score"
-    )
-
-
-def log_odds(tokens: dict[str, tuple[int, int]], pages: dict[str, int]) -> dict[str, float]:
-    """How much each token speaks for block over allow, with one added to every count; under the empty string, the odds of any page."""
-    block, allow = (sum(x[side] for x in tokens.values()) + len(tokens) + 1 for side in (0, 1))
-    prior = math.log((pages.get("block", 0) + 1) / (pages.get("allow", 0) + 1))
-    return {"": prior} | {t: math.log((b + 1) / block) - math.log((a + 1) / allow) for t, (b, a) in tokens.items()}
+    return ruled.join(scores, ["host", "path"], "left").select("page_id", "host", "path", "rule", judged.alias("verdict"), "score")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
