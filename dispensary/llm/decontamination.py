@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dispensary.functions.ids import stable
-from dispensary.llm.tables import load, sharing_buckets, texts, with_new_text
+from dispensary.llm.tables import load, row_key, sharing_buckets, texts, with_new_text
 from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Words, powers, slices, text_bytes, windows
 
 PHRASE_WORDS = 10
@@ -209,7 +209,7 @@ def phrase_blocks(benchmark: DataFrame) -> Iterator[Phrases]:
 
 
 SPAN_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-FOUND = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+FOUND = "_row string, doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
 
 
 def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -219,6 +219,11 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (items with a phrase that occurs, in order as strings). Null and empty texts have
     no words; items without an id give hits but are not listed.
     """
+    return phrases_by_row(docs, benchmark).drop("_row")
+
+
+def phrases_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What ``find_phrases`` returns, with the key of each row in ``_row``."""
 
     def finder(phrases: Phrases) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(phrases)  # a block of bounded size
@@ -230,22 +235,23 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 spans = spans_of(hit_words(len(words.starts), starts, ends), words.first)
                 yield pa.record_batch(
                     [
+                        batch.column("_row"),
                         batch.column("doc_id"),
                         pa.array(words.counts()),
                         pa.array([[{"start": a, "end": b} for a, b in x] for x in spans], SPAN_TYPE),
                         pa.array(map(sorted, items), pa.list_(pa.string())),
                     ],
-                    ["doc_id", "n_words", "spans", "items"],
+                    ["_row", "doc_id", "n_words", "spans", "items"],
                 )
 
-        return texts(docs).mapInArrow(find, FOUND)
+        return texts(docs).withColumn("_row", row_key()).mapInArrow(find, FOUND)
 
     found = [finder(phrases) for phrases in phrase_blocks(benchmark)]
     if len(found) == 1:
         return found[0]
-    # Several passes: rows of the same document meet again and their spans are merged.
+    # Several passes: equal rows meet again, their spans are merged, and each row is given back.
     merged = F.aggregate(
-        F.array_sort(F.flatten(F.collect_list("spans"))),
+        F.array_sort(F.flatten(F.collect_set("spans"))),
         F.array().cast("array<struct<start: long, end: long>>"),
         lambda done, span: F.when(
             (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= span["start"]),
@@ -260,19 +266,26 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             ),
         ).otherwise(F.concat(done, F.array(span))),
     )
-    return reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(
+    rows = reduce(DataFrame.unionByName, found).groupBy("_row", "doc_id").agg(
         F.first("n_words").alias("n_words"),
         merged.alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        (F.count("*") / len(found)).cast("int").alias("_times"),
     )
+    return rows.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).drop("_time", "_times")
 
 
 def remove_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without the words that stand in phrases of benchmark items, with all columns."""
-    found = stable(find_phrases(docs, benchmark).where("size(spans) > 0").select("doc_id", "spans").dropDuplicates(["doc_id"]))
-    touched = sharing_buckets(docs, found).join(found.withColumnRenamed("spans", "_spans"), "doc_id", "left")
+    """The documents without the words that stand in phrases of benchmark items, with all columns.
+
+    Every row loses its own passages, also without a doc_id or with one that other texts have, too.
+    """
+    found = phrases_by_row(docs, benchmark).where("size(spans) > 0")
+    found = stable(found.select("_row", F.col("spans").alias("_spans")).dropDuplicates(["_row"]))
+    keyed = docs.withColumn("_row", row_key())
+    touched = sharing_buckets(keyed, found, key="_row").join(found, "_row", "left")
     rest = with_new_text(touched, F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_words("text", "_spans")))
-    return rest.select(docs.columns).unionByName(sharing_buckets(docs, found, "left_anti"))
+    return rest.select(docs.columns).unionByName(sharing_buckets(keyed, found, "left_anti", "_row").select(docs.columns))
 
 
 @F.pandas_udf(StringType())

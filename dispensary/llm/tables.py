@@ -18,18 +18,25 @@ def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
 
 
+def row_key() -> Column:
+    """The same for rows with the same doc_id and text only; never null."""
+    key, text = F.col("doc_id").cast("long").cast("string"), F.col("text").cast("string")
+    return F.md5(F.concat(F.coalesce(key, F.lit("")), F.lit(":"), F.coalesce(text, F.lit(""))))
+
+
 def bucket(key: str = "doc_id") -> Column:
-    return F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BUCKETS)))
+    kind = "long" if key == "doc_id" else "string"
+    return F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(F.col(key).cast(kind)), F.lit(BUCKETS)))
 
 
-def sharing_buckets(docs: DataFrame, named: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents in whose hash bucket some key of ``named`` (doc_id) falls, or with ``left_anti`` the others.
+def sharing_buckets(docs: DataFrame, named: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
+    """The documents in whose hash bucket some ``key`` of ``named`` falls, or with ``left_anti`` the others.
 
     Texts that play no part in a join stay out of its shuffle. The filter has at most BUCKETS
     rows at any input size, so it can always be broadcast.
     """
-    buckets = named.select(bucket().alias("_bucket")).where("_bucket is not null").distinct()
-    return docs.withColumn("_bucket", bucket()).join(F.broadcast(buckets), "_bucket", how).drop("_bucket")
+    buckets = named.select(bucket(key).alias("_bucket")).where("_bucket is not null").distinct()
+    return docs.withColumn("_bucket", bucket(key)).join(F.broadcast(buckets), "_bucket", how).drop("_bucket")
 
 
 def with_new_text(docs: DataFrame, text: Column) -> DataFrame:

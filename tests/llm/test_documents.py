@@ -113,6 +113,19 @@ def test_benchmark_phrases_match_all_windows(spark, as_docs, texts, monkeypatch,
     assert clean[950] == "so ? one two" and clean[905] == "" and clean[901] is None and clean[0] == texts[8][1]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10])
+def test_benchmark_phrases_of_rows_without_their_own_id(spark, as_docs, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    benchmark = spark.createDataFrame([(1, "one two three"), (2, "four five six")], "item_id long, text string")
+    docs = as_docs([(None, "a one two three"), (None, "b c four five six"), (None, "b c four five six"), (7, "one two three d"), (7, "e f g h"), (None, None)])
+    found = decontamination.find_phrases(docs, benchmark).collect()
+    assert sorted((r.doc_id or 0, r.n_words, [tuple(s) for s in r.spans]) for r in found) == [
+        (0, 0, []), (0, 4, [(1, 4)]), (0, 5, [(2, 5)]), (0, 5, [(2, 5)]), (7, 4, []), (7, 4, [(0, 3)])
+    ]
+    clean = [(r.doc_id or 0, r.text or "") for r in decontamination.remove_phrases(docs, benchmark).collect()]
+    assert sorted(clean) == [(0, ""), (0, "a "), (0, "b c "), (0, "b c "), (7, " d"), (7, "e f g h")]
+
+
 def test_empty_tables(spark, as_docs):
     none = as_docs([])
     assert shingles.near_duplicates(none).count() == 0
