@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dispensary.functions.ids import stable
-from dispensary.llm.tables import load, row_key, sharing_buckets, texts, with_new_text
+from dispensary.llm.tables import load, row_key, share, sharing_buckets, texts, with_new_text
 from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Words, powers, slices, text_bytes, windows
 
 PHRASE_WORDS = 10
 #: Every so many symbols of a run the position of a suffix is kept.
 SAMPLED = 8
 #: Items are searched in blocks of so many bytes of text; each block is one pass over the documents.
-BLOCK_BYTES = 32 << 20
+#: The phrases of a block take about 17 times its size, and ten times that while they are made on the driver.
+BLOCK_BYTES = 4 << 20
 FILTER_BITS = 20
 #: Text of one index; every index is searched for all phrases.
 SHARD_BYTES = 1 << 20
@@ -226,12 +227,13 @@ def phrases_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """What ``find_phrases`` returns, with the key of each row in ``_row``."""
 
     def finder(phrases: Phrases) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)  # a block of bounded size
+        shared = share(docs.sparkSession, phrases)  # a block of bounded size
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            phrases = shared()
             for batch in slices(batches, limit=SHARD_BYTES):
                 words = Words(*text_bytes(batch.column("text")), ALPHANUMERIC, lower=True)
-                starts, ends, items = shared.value.find(words)
+                starts, ends, items = phrases.find(words)
                 spans = spans_of(hit_words(len(words.starts), starts, ends), words.first)
                 yield pa.record_batch(
                     [

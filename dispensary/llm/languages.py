@@ -18,8 +18,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm.tables import load, texts
-from dispensary.llm.training import bounded_sample, held_out
+from dispensary.llm.tables import load, share, texts
+from dispensary.llm.training import bounded_sample, held_out, texts_to_learn
 from dispensary.llm.words import slices, text_bytes
 
 #: Documents of each language to learn from at most, and how many of them are landmarks.
@@ -96,8 +96,7 @@ def learn(docs: DataFrame, language: str = "lang") -> Model:
     """Fit a model on a bounded sample of the documents with a language outside the held-out quarter."""
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(language).cast("string").alias("known"))
     chosen = bounded_sample(known.where(~held_out() & F.col("known").isNotNull()), "known", LEARNED)
-    # The chosen keys are few by construction, so only they travel to the texts.
-    sample = texts(docs).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "known").toArrow()
+    sample = texts_to_learn(texts(docs), chosen, "known").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "known").toArrow()
     text = pa.concat_arrays([pa.array([], pa.string()), *(x.cast(pa.string()) for x in sample.column("text").chunks)])
     return fit(text, sample.column("known").to_pylist())
 
@@ -107,10 +106,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     The language is ``und`` with score 0 for null texts, texts without a letter, and where nothing was learned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of byte sequences
+    shared = share(docs.sparkSession, model)  # bounded by the number of byte sequences
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared()
         numbers = numbered(model.held)
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in slices(batches):

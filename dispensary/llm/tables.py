@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispensary.functions.storage import run_folder
+
 #: Values of the hash by which texts are filtered before they are shuffled.
 BUCKETS = 1 << 18
 
@@ -13,6 +19,19 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to the shared folder and read from there, so that later jobs don't compute them again."""
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def share(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Broadcast a value with its class, so that workers can read it without this package. Returns what gives it back."""
+    data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(data.value)
+
+
 def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Only the key and the text, so that other columns can neither clash nor be read."""
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))

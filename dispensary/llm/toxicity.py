@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm.tables import load, texts
-from dispensary.llm.training import bounded_sample, held_out
+from dispensary.llm.tables import load, share, texts
+from dispensary.llm.training import bounded_sample, held_out, texts_to_learn
 from dispensary.llm.words import ALPHANUMERIC, BYTE_STEP, Words, powers, slices, text_bytes
 
 #: Documents to learn from at most: confirmed toxic ones, and unlabelled ones.
@@ -117,8 +117,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     positive = bounded_sample(known.where("toxic").distinct(), "toxic", POSITIVES)
     rest = texts(docs).where(~held_out()).select("doc_id", F.lit(False).alias("toxic"))
     chosen = positive.unionByName(bounded_sample(rest, "toxic", UNLABELLED))
-    # The chosen keys are few by construction, so only they travel to the texts.
-    sample = texts(docs).join(F.broadcast(chosen), "doc_id").select("toxic", "text").toArrow().combine_chunks()
+    sample = texts_to_learn(texts(docs), chosen, "toxic").select("toxic", "text").toArrow().combine_chunks()
     text, toxic = sample.column("text").combine_chunks(), sample.column("toxic").combine_chunks()
     if isinstance(text, pa.ChunkedArray):
         text, toxic = (pa.concat_arrays(x.chunks) if x.num_chunks else pa.array([], x.type) for x in (text, toxic))
@@ -135,21 +134,24 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     Null and empty texts get the score of a text without features.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
+    shared = share(docs.sparkSession, model)  # a fixed number of weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, scores in score_texts(batches, shared.value):
+        for batch, scores in score_texts(batches, shared()):
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return texts(docs).mapInArrow(score, "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """The documents that score below the threshold, with all their columns.
+
+    Null and empty texts score as a text without features does; a model that learned nothing keeps every document.
+    """
+    shared = share(docs.sparkSession, model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, scores in score_texts(batches, shared.value):
+        for batch, scores in score_texts(batches, shared()):
             yield batch.filter(pa.array(scores < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS, HELD_OUT = 4, 2
+#: Bytes of text of each class that a classifier learns from at most.
+LEARNED_BYTES = 48 << 20
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -21,6 +23,19 @@ def bounded_sample(rows: DataFrame, by: str, size: int, key: str = "doc_id") ->
     however many rows and partitions there are. Rows without a value are left out.
     """
     counts = rows.groupBy(by).agg(F.count("*").alias("_rows"))
-    low = rows.join(counts, by).where(F.xxhash64(key) / 2.0**64 + 0.5 <= 2 * size / F.col("_rows")).drop("_rows")
+    # One row for each class, so the rows themselves need not be dealt out by class.
+    low = rows.join(F.broadcast(counts), by).where(F.xxhash64(key) / 2.0**64 + 0.5 <= 2 * size / F.col("_rows")).drop("_rows")
     order = Window.partitionBy(by).orderBy(F.xxhash64(key), key)
     return low.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
+
+
+def texts_to_learn(docs: DataFrame, chosen: DataFrame, by: str) -> DataFrame:
+    """The texts of a bounded sample of keys, with their column ``by``, up to LEARNED_BYTES of text for each class.
+
+    Where texts are so long that not all fit, those with the smallest hashes of their keys are taken.
+    """
+    # The chosen keys are few by construction, so only they travel to the texts.
+    found = docs.join(F.broadcast(chosen), "doc_id")
+    order = Window.partitionBy(by).orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(order)
+    return found.withColumn("_bytes", so_far).where(F.col("_bytes") <= LEARNED_BYTES).drop("_bytes")
