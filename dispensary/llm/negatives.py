@@ -182,6 +182,16 @@ class Anchors:
                     yield self.ids[rows[found]], np.full(found.sum(), window), ids[size - 1 - back], score
 
 
+def best_of_groups(anchor: np.ndarray, window: np.ndarray, vec_id: np.ndarray, score: np.ndarray, best: int) -> list[np.ndarray]:
+    """The ``best`` rows of each anchor and window: highest scores, then smallest ids."""
+    order = np.lexsort((vec_id, -score, window, anchor))
+    anchor, window, vec_id, score = (column[order] for column in (anchor, window, vec_id, score))
+    # A row is too far down if the row so many places before it is in the same group.
+    kept = np.ones(len(order), bool)
+    kept[best:] = (anchor[best:] != anchor[:-best]) | (window[best:] != window[:-best])
+    return [column[kept] for column in (anchor, window, vec_id, score)]
+
+
 def best_in_windows(anchors: DataFrame, blocks: DataFrame, same_label: bool, best: int) -> DataFrame:
     """anchor_id, window, vec_id, score and rank of the ``best`` vectors in each window of each anchor.
 
@@ -222,7 +232,8 @@ def best_in_windows(anchors: DataFrame, blocks: DataFrame, same_label: bool, bes
                 chosen = np.flatnonzero(group.needs(*zone)[:, 0])
                 found.extend(group.search(chosen, unpack(block["ids"]), unpack(block["vectors"])))
         names = ["anchor_id", "window", "vec_id", "score"]
-        return pa.table({name: pa.array(np.concatenate(parts), pa.int64()) for name, parts in zip(names, zip(*found))})
+        columns = best_of_groups(*map(np.concatenate, zip(*found)), best)
+        return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, columns)})
 
     cell = ["set", "lane"]
     zones = blocks.select("block", "label", "size", "low", "high", lane.alias("lane"), every_set.alias("set"))
