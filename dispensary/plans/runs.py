@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispensary.functions.text import or_na, timestamp_text
-from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, purchase_changes
+from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, line_edits, purchase_changes
 from dispensary.operators.billing import append_notices, balance_ledger, customer_balances, invoice_notices, ledger
 from dispensary.operators.changes import Change, write_change
 from dispensary.operators.orders import session_totals
 from dispensary.operators.stock import allocation
 from dispensary.sources.requests import decode_change_requests, write_decoded
-from dispensary.sources.tables import SCHEMAS, Tables, check_schema, load_table, tables_of
+from dispensary.sources.tables import SCHEMAS, TABLE_NAMES, Tables, check_schema, load_table, tables_of
 from dispensary.functions.storage import run_folder
 
 # Most addresses printed on a customer card.
@@ -140,8 +140,8 @@ def write_tables_job(db: "Tables | SparkSession", root: str | None = None) -> Da
     """Write every table of a folder to a fresh version folder; returns rows written per table."""
     db = tables_of(db, root)
     out = run_folder(db.spark, "write_tables")
-    write_tables({name: db[name] for name in SCHEMAS}, out, before={name: db[name] for name in SCHEMAS})
-    rows = [(name, db.spark.read.parquet(os.path.join(out, f"{name}.parquet")).count()) for name in SCHEMAS]
+    write_tables({name: db[name] for name in TABLE_NAMES}, out, before={name: db[name] for name in TABLE_NAMES})
+    rows = [(name, db.spark.read.parquet(os.path.join(out, f"{name}.parquet")).count()) for name in TABLE_NAMES]
     return db.spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -184,7 +184,7 @@ REPLAY: list[Step] = [
     ("receive_stock", purchase_changes.receive_stock_change),
     ("set_stock", purchase_changes.set_stock_change),
     ("place_purchases", purchase_changes.place_purchases_change),
-    ("edit_purchases", purchase_changes.edit_purchases_change),
+    ("edit_purchases", line_edits.edit_purchases_change),
     ("delete_purchases", purchase_changes.delete_purchases_change),
     ("checkout", purchase_changes.checkout_change),
     ("merge_sessions", purchase_changes.merge_sessions_change),

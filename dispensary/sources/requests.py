@@ -155,5 +155,11 @@ def as_long(col: Column) -> Column:
     return col.try_cast("bigint")
 
 
+def as_quantity(col: Column) -> Column:
+    """A whole number; one beyond 64 bits counts as the largest, which no stock can serve."""
+    huge = F.trim(col).rlike("^[+]?[0-9]{19,}$")
+    return F.coalesce(as_long(col), F.when(huge, F.lit(2**63 - 1)))
+
+
 def as_money(col: Column) -> Column:
     return col.try_cast("decimal(10,2)")

@@ -125,6 +125,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# The correction desk keeps a request log of its own, with the same columns.
+SCHEMAS["desk_log"] = SCHEMAS["activity_log"]
+
 
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from its declaration."""
@@ -219,10 +222,10 @@ class Tables(Mapping[str, DataFrame]):
         return self[name]
 
     def __iter__(self):
-        return iter(SCHEMAS if self.root is not None else self._frames)
+        return iter(TABLE_NAMES if self.root is not None else self._frames)
 
     def __len__(self) -> int:
-        return len(SCHEMAS) if self.root is not None else len(self._frames)
+        return len(TABLE_NAMES) if self.root is not None else len(self._frames)
 
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)

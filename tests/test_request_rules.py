@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from dispensary.operators import edits, purchase_changes
+from dispensary.operators import edits, line_edits, purchase_changes
 from dispensary.operators.stock import fold_stock
 from dispensary.sources.requests import decode_posts
 from dispensary.sources.tables import Tables, tables_of
@@ -87,7 +87,7 @@ def test_customer_edits_keep_the_supplier_an_admin_chose(with_log):
         purchases=[line | {"purchased_quantity": 1, "total_amt": Decimal("2.00")}],
         stocks=[{"medicine_id": 1, "supplier_id": n, "stock_quantity": 10} for n in (8, 9)],
     )
-    change = purchase_changes.edit_purchases_change(db)
+    change = line_edits.edit_purchases_change(db)
     assert outcomes(change) == ["ok", "ok", "ok"]
     assert [(r.supplier_id, r.purchased_quantity) for r in change.tables["purchases"].collect()] == [(9, 4)]
     assert {r.supplier_id: r.stock_quantity for r in change.tables["stocks"].collect()} == {8: 11, 9: 6}
