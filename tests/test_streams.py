@@ -23,7 +23,7 @@ def _split(df, folder, name, parts, order):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -100,19 +100,25 @@ def test_audit_codes_stream_equals_batch(spark, sf, split_source):
     assert _rows(traffic.read_audit(spark, out), cols) == _rows(traffic.audit_codes(spark, sf), cols)
 
 
-def test_balance_stream_equals_batch(spark, sf, split_source):
+@pytest.mark.parametrize("table", ["activity_log", "desk_log"])
+def test_balance_stream_decides_late_and_reshipped_requests_in_order(spark, sf, tmp_path, table):
+    from dispensary.operators.bookkeeping import PATHS, decide, open_books
+    from dispensary.sources.requests import requests
     from dispensary.sources.tables import Tables
     from dispensary.streaming import balances
 
-    run = tempfile.mkdtemp(prefix="stream-run-")
     db = Tables.open(spark, sf)
-    out, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
-    balances.balances_stream(spark, split_source, db, out, ckpt, files_per_batch=1)
-    cols = ["customer_id", "balance", "events"]
-    got = _rows(balances.read_balances(spark, out), cols)
-    want = _rows(balances.stream_balances_batch(spark, sf), cols)
-    assert got == want
-    assert len(got) > 0
+    source, out, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    parts = str(tmp_path / "parts")
+    os.mkdir(source), os.mkdir(parts)
+    _split(load_table(spark, sf, table), parts, table, 3, "log_id")
+    # The second third of the log comes last, and the first is shipped again between.
+    for n in (1, 3, 1, 2):
+        os.symlink(os.path.join(parts, f"{table}{n:03d}.parquet"), os.path.join(source, f"{table}{len(os.listdir(source))}.parquet"))
+        balances.balances_stream(spark, source, db, out, checkpoint, table=table)
+    decided = decide(requests(db.replace(activity_log=db[table]), PATHS), open_books(db), db.admins)
+    cols = ["seq", "outcome", "customer_id", "invoice_no", "payment_id", "balance_before", "balance"]
+    assert _rows(balances.read_decisions(spark, out), cols) == _rows(decided, cols)
 
 
 def test_late_and_reshipped_requests_are_decoded_once(spark, tmp_path):
