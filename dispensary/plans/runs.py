@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispensary.functions.text import or_na, timestamp_text
-from dispensary.operators import accounts, catalog_changes, edits, invoice_changes, line_edits, purchase_changes
+from dispensary.operators import accounts, bookkeeping, catalog_changes, edits, invoice_changes, line_edits, purchase_changes
 from dispensary.operators.billing import append_notices, balance_ledger, customer_balances, invoice_notices, ledger
 from dispensary.operators.changes import Change, write_change
 from dispensary.operators.orders import session_totals
@@ -166,15 +167,12 @@ Step = tuple[str, Callable[[Tables], Change]]
 ORDER_TO_INVOICE: list[Step] = [
     ("place_purchases", purchase_changes.place_purchases_change),
     ("checkout", purchase_changes.checkout_change),
-    ("issue_invoices", invoice_changes.issue_invoices_change),
-    ("pay_sessions", invoice_changes.pay_sessions_change),
-    ("settle_invoices", invoice_changes.settle_invoices_change),
+    ("keep_books", partial(bookkeeping.keep_books_change, paths=[bookkeeping.ISSUE, bookkeeping.PAY, bookkeeping.SETTLE])),
 ]
 
 REPLAY: list[Step] = [
     ("register_customers", accounts.register_customers_change),
     ("patch_customers", edits.patch_customers_change),
-    ("override_customers", edits.override_customers_change),
     ("change_customer_addresses", accounts.change_customer_addresses_change),
     ("change_feedback", accounts.change_feedback_change),
     ("add_medicines", catalog_changes.add_medicines_change),
@@ -190,9 +188,7 @@ REPLAY: list[Step] = [
     ("merge_sessions", purchase_changes.merge_sessions_change),
     ("split_lines", purchase_changes.split_lines_change),
     ("delete_sessions", purchase_changes.delete_sessions_change),
-    ("issue_invoices", invoice_changes.issue_invoices_change),
-    ("pay_sessions", invoice_changes.pay_sessions_change),
-    ("settle_invoices", invoice_changes.settle_invoices_change),
+    ("keep_books", bookkeeping.keep_books_change),
     ("reassign_invoices", invoice_changes.reassign_invoices_change),
     ("delete_medicines", catalog_changes.delete_medicines_change),
     ("delete_suppliers", catalog_changes.delete_suppliers_change),
@@ -200,22 +196,24 @@ REPLAY: list[Step] = [
 ]
 
 
-def run_steps(db: Tables, steps: list[Step], folder: str) -> DataFrame:
+def run_steps(db: Tables, steps: list[Step], folder: str) -> tuple[DataFrame, Tables]:
     """Apply change steps one after another, each on the tables the previous one wrote.
 
-    Each step applies its own kind of request in log order. Returns every
-    request's outcome tagged with its step, read back from the written copy.
+    Each step applies its own kinds of request in log order. Balances are opening balances until the one step
+    that keeps the books, so no invoice counts twice. Returns every request's outcome tagged with its step, read
+    back from the written copy, and the tables after the last step.
     """
     outcomes = None
     for i, (name, step) in enumerate(steps):
         change = step(db)
         step_folder = os.path.join(folder, f"{i:02d}-{name}")
         result_path = os.path.join(step_folder, "_outcomes")
-        change.result.select("seq", F.lit(name).alias("step"), F.col("outcome")).write.parquet(result_path)
+        tag = F.col("step") if "step" in change.result.columns else F.lit(name)
+        change.result.select("seq", tag.alias("step"), "outcome").write.parquet(result_path)
         db = _materialize(db, change, step_folder)
         part = db.spark.read.parquet(result_path)
         outcomes = part if outcomes is None else outcomes.unionByName(part)
-    return outcomes
+    return outcomes, db
 
 
 def order_to_invoice_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
@@ -224,15 +222,23 @@ def order_to_invoice_run(db: "Tables | SparkSession", root: str | None = None) -
     Returns the number of requests per step and outcome.
     """
     db = tables_of(db, root)
-    outcomes = run_steps(db, ORDER_TO_INVOICE, run_folder(db.spark, "order_to_invoice"))
+    outcomes, _ = run_steps(db, ORDER_TO_INVOICE, run_folder(db.spark, "order_to_invoice"))
     return outcomes.groupBy("step", "outcome").agg(F.count("*").alias("requests"))
 
 
 def replay_change_requests(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
-    """Apply every kind of change request of the log, step by step; returns the reject list."""
+    """Apply every kind of change request of the log, step by step, and write a new version of every table.
+
+    Requests of one step apply in log order; the steps follow each other. Returns the reject list, undecodable requests included.
+    """
     db = tables_of(db, root)
-    outcomes = run_steps(db, REPLAY, run_folder(db.spark, "replay"))
-    return outcomes.where(F.col("outcome") != "ok")
+    folder = run_folder(db.spark, "replay")
+    outcomes, after = run_steps(db, REPLAY, folder)
+    for name in TABLE_NAMES:
+        if name != "activity_log":
+            after[name].write.parquet(os.path.join(folder, "tables", f"{name}.parquet"))
+    malformed = decode_change_requests(db).where("status <> 'ok'").select("seq", F.lit("decode").alias("step"), F.col("status").alias("outcome"))
+    return outcomes.where(F.col("outcome") != "ok").unionByName(malformed)
 
 
 def write_ledger_tables(db: "Tables | SparkSession", out: str, root: str | None = None) -> DataFrame:
@@ -253,9 +259,11 @@ def write_ledger_tables(db: "Tables | SparkSession", out: str, root: str | None
 def write_accounts(db: Tables, balances: DataFrame, balance: Column, out: str) -> None:
     """Write customer_accounts with ``balance`` computed from the columns of ``balances`` (by customer_id)."""
     accounts = db.customer_accounts
-    accounts.join(balances, "customer_id", "left").withColumn("customer_balance_amt", balance.cast("decimal(10,2)")).select(
-        *accounts.columns
-    ).write.parquet(os.path.join(out, "customer_accounts.parquet"))
+    # A balance too large for the stored column is null there; the exact ones are written beside the table.
+    exact = accounts.join(balances, "customer_id", "left").withColumn("exact", balance.cast("decimal(18,2)"))
+    stored = exact.withColumn("customer_balance_amt", F.col("exact").try_cast("decimal(10,2)")).select(*accounts.columns)
+    stored.write.parquet(os.path.join(out, "customer_accounts.parquet"))
+    exact.select("customer_id", F.col("exact").alias("balance")).write.parquet(os.path.join(out, "customer_accounts_figures.parquet"))
 
 
 def balance_ledger_run(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from dispensary.operators import edits, line_edits, purchase_changes
 from dispensary.operators.stock import fold_stock
+from dispensary.plans import runs
 from dispensary.sources.requests import decode_posts
 from dispensary.sources.tables import Tables, tables_of
 
@@ -93,6 +94,65 @@ def test_customer_edits_keep_the_supplier_an_admin_chose(with_log):
     assert {r.supplier_id: r.stock_quantity for r in change.tables["stocks"].collect()} == {8: 11, 9: 6}
 
 
+def test_suppliers_added_in_the_log_can_be_edited_and_give_up_values(with_log):
+    # Suppliers made up for the test; the second add conflicts, so the third gets the next id.
+    def add(name, email, phone):
+        return "/admin/suppliers/add", dict.fromkeys(["street", "city", "state", "zip_code"], "x") | {
+            "supplier_name": name, "supplier_email": email, "supplier_ph_no": phone
+        }
+
+    def edit(number, email, phone):
+        return "/admin/suppliers/edit", {"supplier_id": number, "supplier_name": "N", "supplier_email": email, "supplier_ph_no": phone}
+
+    stored = [{"supplier_id": 7, "supplier_name": "S", "supplier_email": "s@x", "supplier_ph_no": "1", "addresses": []}]
+    log = [edit(8, "a@x", "2"), add("A", "a@x", "2"), add("B", "A@X", "3"), add("C", "c@x", "4"), edit(9, "d@x", "4"), edit(7, "", "1"), edit(8, "S@x", "2"), edit(10, "", "9")]
+    change = edits.change_suppliers_change(with_log(log, distributors=stored))
+    result = [(r.outcome, r.supplier_id) for r in change.result.orderBy("seq").collect()]
+    assert result == [("not_found", None), ("ok", 8), ("conflict", None), ("ok", 9), ("ok", 9), ("ok", 7), ("ok", 8), ("not_found", None)]
+    after = {r.supplier_id: (r.supplier_name, r.supplier_email, len(r.addresses)) for r in change.tables["distributors"].collect()}
+    assert after == {7: ("N", None, 0), 8: ("N", "S@x", 1), 9: ("N", "d@x", 1)}
+
+
+def test_line_moves_between_short_medicines(with_log):
+    medicine = {"medicine_composition": "C", "medicine_type": "Syrup", "medicine_expiry_date": dt.date(2030, 1, 1), "medicine_price": Decimal("2.00")}
+    line = {"purchase_time": START, "customer_id": 1, "supplier_id": 1, "purchased_quantity": 4, "total_amt": Decimal("8.00")}
+    move = lambda line, medicine, n: ("/admin/purchases/edit", {"purchase_id": line, "medicine_id": medicine, "quantity": n, "supplier_id": 1})
+    db = with_log(
+        [move(7, 2, 5), move(8, 1, 4), move(8, 2, 1), move(7, 2, 3_000_000_000), move(7, 2, 10**30), move(9, 1, 1)],
+        medicines=[medicine | {"medicine_id": n, "medicine_name": str(n)} for n in (1, 2, 3)],
+        purchases=[line | {"purchase_id": 7, "medicine_id": 1}, line | {"purchase_id": 8, "medicine_id": 3}],
+        stocks=[{"medicine_id": 1, "supplier_id": 1, "stock_quantity": 0}, {"medicine_id": 2, "supplier_id": 1, "stock_quantity": 5}],
+    )
+    rows = line_edits.desk_line_edits_change(db.replace(desk_log=db.activity_log)).result.orderBy("seq").collect()
+    short = "insufficient_total_stock"
+    assert [tuple(r)[1:] for r in rows] == [
+        ("ok", 1, 4, 2, 0), ("ok", 3, None, 1, 0), (short, 1, 0, 2, 0), (short, 2, 0, 2, 0), (short, 2, 0, 2, 0), ("not_found", None, None, None, None)
+    ]
+
+
+def test_chained_steps_count_no_invoice_twice(with_log, tmp_path):
+    # One session of 50.00 is issued and settled in part, another of 20.00 is paid online; the customer owed 100.00 before.
+    times = [START, START + dt.timedelta(days=1), START + dt.timedelta(days=2)]
+    line = {"customer_id": 1, "medicine_id": 1, "supplier_id": None, "purchased_quantity": 1}
+    account = {"customer_id": 1, "customer_name": "A", "customer_email": "a@x", "customer_ph_no": "1", "customer_balance_amt": Decimal("100.00")}
+    db = with_log(
+        [
+            ("/admin/invoices/issue", {"purchase_session_id": 1, "admin_username": "a", "discount": "5.00"}),
+            ("/customer/invoices/pay", {"customer_id": 1, "invoice_no": 2, "amount": "30.00", "method": "cash"}),
+            ("/customer/pay", {"customer_id": 1, "purchase_session_id": 2, "amount": "15.00", "method": "upi"}),
+        ],
+        admins=[{"admin_username": "a"}],
+        customer_accounts=[account],
+        purchases=[line | {"purchase_id": n, "purchase_time": times[n - 1], "total_amt": amount} for n, amount in ((1, Decimal(50)), (2, Decimal(20)), (3, Decimal(7)))],
+        purchase_sessions=[{"purchase_session_id": n, "customer_id": 1, "purchase_time": times[n - 1]} for n in (1, 2, 3)],
+        invoices=[{"invoice_no": 1, "invoice_time": START, "purchase_session_id": 3, "admin_username": "a", "discount": Decimal(0)}],
+        payments=[],
+    )
+    outcomes, after = runs.run_steps(db, runs.ORDER_TO_INVOICE, str(tmp_path))
+    assert [r.outcome for r in outcomes.orderBy("seq").collect()] == ["ok"] * 3
+    assert [r.customer_balance_amt for r in after.customer_accounts.collect()] == [Decimal("127.00")]  # 100 + 7 + 50 - 5 - 30 + 20 - 15
+
+
 def test_stock_fold_keeps_large_ids(spark):
     ids = [2**53 + 1, 172848717849600001]
     events = spark.createDataFrame(
