@@ -26,16 +26,22 @@ FIELD = T.StructType([T.StructField("name", T.StringType()), T.StructField("valu
 FIELDS = T.ArrayType(FIELD)
 
 
-def _variant_text(v: Column) -> Column:
-    """A JSON value as text: strings unquoted, numbers and booleans as written, null as NULL."""
-    return F.when(F.is_variant_null(v), F.lit(None).cast("string")).otherwise(v.try_cast("string"))
+#: The next number outside strings, after all that stands before it.
+NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _value_text(value: Column, quoted: Column) -> Column:
+    """A JSON value as text: strings unquoted, numbers as written, null as NULL."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, quoted.try_cast("string")).when(~F.is_variant_null(value), value.try_cast("string"))
 
 
 def _json_fields(body: Column) -> tuple[Column, Column]:
     """(decodable, fields) of a JSON body that must be a single object and nothing more.
 
     The parser stops after the first value. Text behind it shows when the body is
-    read as the only item of a list and as the only value of an object.
+    read as the only item of a list and as the only value of an object. It also rewrites
+    numbers, so their text comes from a copy of the body in which each number is a string.
     """
     parsed = F.try_parse_json(body)
     alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).try_cast("array<variant>")
@@ -43,22 +49,23 @@ def _json_fields(body: Column) -> tuple[Column, Column]:
     is_object = F.coalesce(
         F.schema_of_variant(parsed).startswith("OBJECT") & (F.size(alone) == 1) & enclosed.isNotNull(), F.lit(False)
     )
-    entries = F.map_entries(parsed.try_cast("map<string,variant>"))
+    quoted = F.try_parse_json(F.regexp_replace(body, NUMBER, '$1"$2"'))
+
+    def items(value: Column, like: Column) -> Column:
+        is_array = F.coalesce(F.schema_of_variant(like).startswith("ARRAY"), F.lit(False))
+        return F.when(is_array, value.try_cast("array<variant>")).otherwise(F.array(value))
 
-    def expand(entry: Column) -> Column:
-        value = entry["value"]
-        as_list = value.try_cast("array<variant>")
-        is_array = F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False))
-        items = F.when(is_array, as_list).otherwise(F.array(value))
+    def expand(entry: Column, same: Column) -> Column:
+        pairs = F.arrays_zip(items(entry["value"], entry["value"]).alias("value"), items(same["value"], entry["value"]).alias("quoted"))
         return F.transform(
-            items,
-            lambda item, i: F.struct(
-                entry["key"].alias("name"), i.alias("pos"), _variant_text(item).alias("value")
+            pairs,
+            lambda pair, i: F.struct(
+                entry["key"].alias("name"), i.alias("pos"), _value_text(pair["value"], pair["quoted"]).alias("value")
             ),
         )
 
-    flat = F.flatten(F.transform(entries, expand))
-    return is_object, flat
+    entries = [F.map_entries(v.try_cast("map<string,variant>")) for v in (parsed, quoted)]
+    return is_object, F.flatten(F.zip_with(*entries, expand))
 
 
 def _form_fields(body: Column) -> tuple[Column, Column]:

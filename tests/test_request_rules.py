@@ -59,6 +59,18 @@ def test_json_body_must_be_one_object(spark):
     assert [row.status for row in decode_posts(log).orderBy("seq").collect()] == list(bodies.values())
 
 
+def test_json_values_keep_their_text(spark):
+    # A body made up for the test, with all kinds of numbers and with numbers inside strings.
+    body = r'{"a": 12.50, "b": 1e2, "c": [1.0, "2.0", null], "d": "x \" 3.10, -4", "e": -0.00, "f": 12345678901234567890123, "g": {"h": 1}, "i": true, "k 5.0": null}'
+    want = [("a", "12.50"), ("b", "1e2"), ("c", "1.0"), ("c", "2.0"), ("c", None), ("d", 'x " 3.10, -4'), ("e", "-0.00"), ("f", "12345678901234567890123"), ("g", '{"h":1}'), ("i", "true"), ("k 5.0", None)]
+    long = json.dumps({"note": "9.50 " * 50_000, "n": 1})
+    schema = "log_id long, path string, ts timestamp, content_type string, body string"
+    log = spark.createDataFrame([(1, "/x", START, "application/json", body), (2, "/x", START, "application/json", long)], schema)
+    rows = decode_posts(log).orderBy("seq").collect()
+    assert [tuple(f) for f in rows[0].fields] == want
+    assert [tuple(f) for f in rows[1].fields] == [("n", "1"), ("note", "9.50 " * 50_000)]
+
+
 def test_a_value_that_is_given_up_stays_taken_for_earlier_requests(with_log):
     accounts = [
         {"customer_id": n, "customer_name": "A", "customer_email": f"c{n}@x", "customer_ph_no": str(n)} for n in (1, 2)
