@@ -52,25 +52,54 @@ def test_request_quota_stream_equals_batch(spark, sf, split_source):
     cols = ["client_ip", "window_start", "window_end", "requests", "excess"]
     got = _rows(traffic.read_quota(spark, out), cols)
     want = _rows(traffic.request_quota(spark, sf), cols)
-    # Windows still open when the data ends are only written once a later row closes them.
-    assert set(got) <= set(want)
-    assert len(got) >= len(want) - 50
+    assert got == want
+    # With no delay all windows but the last have closed; the log's late requests came after that.
+    closed = {r[:3] for r in _rows(traffic.read_closed_windows(spark, out), cols)}
+    last = max(r[2] for r in want)
+    assert closed == {r[:3] for r in want if r[2] < last}
 
 
-def test_stock_stream_equals_batch(spark, sf, split_source):
+def test_stock_stream_decides_late_and_reshipped_requests_in_order(spark, sf, split_source, tmp_path):
     from dispensary.sources.tables import Tables
     from dispensary.streaming import stock_stream
 
-    run = tempfile.mkdtemp(prefix="stream-run-")
     db = Tables.open(spark, sf)
-    stock_stream.stock_stream(spark, split_source, db, os.path.join(run, "out"), os.path.join(run, "ckpt"), files_per_batch=1)
+    source, out, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    os.mkdir(source)
+    for n in (1, 3, 1, 2):
+        os.symlink(os.path.join(split_source, f"activity_log{n:03d}.parquet"), os.path.join(source, f"activity_log{len(os.listdir(source))}.parquet"))
+        stock_stream.stock_stream(spark, source, db, out, checkpoint)
     cols = ["seq", "kind", "outcome", "remaining"]
-    got = _rows(stock_stream.read_moves(spark, os.path.join(run, "out")), cols)
-    want = _rows(stock_stream.stock_movements(spark, sf), cols)
-    assert got == want
+    got = _rows(stock_stream.read_moves(spark, out), cols)
+    assert got == _rows(stock_stream.stock_movements(spark, sf), cols)
     assert all(r[3] is None or r[3] >= 0 for r in got)
 
 
+def test_late_lines_are_counted_exactly(spark, tmp_path):
+    from dispensary.sources.tables import SCHEMAS
+
+    # Lines made up for the test: days of purchase in order of purchase_id, in files that come in that order.
+    files, largest, late = [[1, 40, 8, 10], [9, 41, 10, 11], [70, 39, 38, None]], 0, []
+    source, out, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    os.mkdir(source)
+    number = 0
+    for n, days in enumerate(files):
+        rows = []
+        for day in days:
+            number += 1
+            time = None if day is None else dt.datetime(2025, 1, 1) + dt.timedelta(days=day)
+            rows.append((number, time, 1, 1, None, 1, None))
+            if day is not None:
+                late += [number] if day < largest - 31 else []
+                largest = max(largest, day)
+        _split(spark.createDataFrame(rows, SCHEMAS["purchases"]), source, f"purchases{n}", 1, "purchase_id")
+        dropped = sessions.session_totals_stream(spark, source, out, checkpoint)
+        assert dropped == len(late)
+    assert late
+    assert sorted(r.purchase_id for r in spark.read.parquet(f"{out}/late").collect()) == late
+    assert sum(r.line_count for r in sessions.read_session_totals(spark, out).collect()) == number - 1 - len(late)
+
+
 def test_decode_stream_equals_batch_with_reshipped_rows(spark, sf, split_source):
     from dispensary.sources.requests import decode_change_requests
     from dispensary.streaming import decode_stream
@@ -118,7 +147,7 @@ def test_balance_stream_decides_late_and_reshipped_requests_in_order(spark, sf,
         balances.balances_stream(spark, source, db, out, checkpoint, table=table)
     decided = decide(requests(db.replace(activity_log=db[table]), PATHS), open_books(db), db.admins)
     cols = ["seq", "outcome", "customer_id", "invoice_no", "payment_id", "balance_before", "balance"]
-    assert _rows(balances.read_decisions(spark, out), cols) == _rows(decided, cols)
+    assert _rows(balances.read_decisions(spark, out, balances.DECISIONS), cols) == _rows(decided, cols)
 
 
 def test_late_and_reshipped_requests_are_decoded_once(spark, tmp_path):
