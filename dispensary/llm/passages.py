@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.ids import stable
+from dispensary.llm.skew import spread_join
 from dispensary.llm.tables import load, sharing_buckets, texts
 from dispensary.llm.words import BLANK_SEPARATED, BYTE_STEP, WORD_STEP, Words, hash_spans, powers, slices, text_bytes, windows
 
@@ -147,8 +148,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = stable(places)
     spans = stable(shared_spans(sharing_buckets(docs, places).join(places, "doc_id")))
     compared = spans.where("window is not null")
-    owners = compared.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    later = compared.join(owners, "window").where("doc_id > owner").select("doc_id", "start", "end")
+    owners = compared.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("times"))
+    owners = stable(owners.where("owner < last"))
+    # A common passage has as many windows as documents that hold it.
+    later = spread_join(compared, owners, "window", "times", by="doc_id").where("doc_id > owner").select("doc_id", "start", "end")
     removed = stable(
         later.unionByName(spans.where("window is null").select("doc_id", "start", "end"))
         .groupBy("doc_id")

@@ -43,8 +43,16 @@ LEAST_STRING = 16
 PART = re.compile(r"[^=]+(?:=+\Z)?")
 #: How far before a string a sensitive word may stand, and how much text around it is read first.
 REACH, AROUND = 64, 256
-#: Compressed bytes per character from which a string counts as new.
-NOVELTY = 0.7
+#: Compressed bytes per character from which a string counts as new, alone and next to a string in the same context.
+#: Random base64 takes 0.75 and varies by a few hundredths.
+NOVELTY, NOVELTY_OF_PART = 0.7, 0.6
+
+#: Names are made of words, which begin with a capital at most, and of short numbers. Words have vowels.
+NAME = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{3,}|[0-9]{1,4}|[+/_=-])+")
+CONSONANTS = re.compile(r"(?i)[bcdfghjklmnpqrstvwxz]{5}")
+#: Parts of one secret, such as the lines of a private key or the parts of a web token, are so close to each other.
+GAP = 2
+LAST_LINE = re.compile(r"\r?\n[A-Za-z0-9+/=]+(?=\r?\n-+END )")
 
 #: Words that names in programs and settings are made of.
 IDENTIFIERS = """
@@ -101,17 +109,30 @@ def find_spans(text: str, strings: list[tuple[int, int]], novelty: Novelty) -> l
         for kind, pattern in ((1, ACCESS), (2, HEX)):
             spans += [(m.start(), kind, m.end()) for m in pattern.finditer(text, start, end)]
     known = [(start, end) for start, _, end in spans]
+    reached = -GAP - 1  # the end of the last string near a sensitive word or next to such a string
 
     def is_new(start: int, end: int) -> bool:
         if end - start < LEAST_STRING or any(a < end and start < b for a, b in known):
             return False
-        return bool(SENSITIVE.search(text, max(0, start - REACH), start)) and novelty(text, start, end) >= NOVELTY
+        joined = start - reached <= GAP
+        near = joined or SENSITIVE.search(text, max(0, start - REACH), start)
+        return bool(near) and not is_name(text[start:end]) and novelty(text, start, end) >= (NOVELTY_OF_PART if joined else NOVELTY)
 
     for start, end in strings:
-        spans += [(a, 3, b) for a, b in new_strings(text, start, end, is_new)]
+        found = new_strings(text, start, end, is_new)
+        if found and start - reached <= GAP and (last := LAST_LINE.match(text, found[-1][1])):
+            found[-1] = found[-1][0], last.end()
+        spans += [(a, 3, b) for a, b in found]
+        if found or start - reached <= GAP:
+            reached = end
     return sorted(spans)
 
 
+def is_name(string: str) -> bool:
+    """Whether a string reads like a name in a program, however new its words are to the compressor."""
+    return bool(NAME.fullmatch(string)) and not CONSONANTS.search(string)
+
+
 def new_strings(text: str, start: int, end: int, is_new: Callable[[int, int], bool]) -> list[tuple[int, int]]:
     """What is new in a string: the value after a sensitive name like ``signature=``, else all of it, else single parts."""
     parts = [part.span() for part in PART.finditer(text, start, end)]

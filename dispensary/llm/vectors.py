@@ -25,6 +25,8 @@ from dispensary.llm.tables import load
 
 #: Most vectors of a block, on average; blocks of one label are paired.
 BLOCK = 512
+#: Blocks that a task takes from either side at once.
+GROUP = 8
 #: Signs of so many fixed projections tell which vectors come into the same block.
 PROJECTIONS = 16
 #: Radii are halved from the first to the last.
@@ -141,6 +143,7 @@ def described(rows: DataFrame) -> DataFrame:
     """vec_id, label, the unit vector as bytes (null if it cannot be compared) and the signs of its projections."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes: dict[int, np.ndarray] = {}
         for batch in batches:
             units, cells = [], []
             for vector, label in zip(batch.column("embedding"), batch.column("label").to_pylist()):
@@ -153,7 +156,9 @@ def described(rows: DataFrame) -> DataFrame:
                     continue
                 x = x / largest
                 x = x / np.linalg.norm(x) + 0.0
-                signs = np.random.default_rng(len(x)).standard_normal((PROJECTIONS, len(x))) @ x > 0
+                if len(x) not in planes:
+                    planes[len(x)] = np.random.default_rng(len(x)).standard_normal((PROJECTIONS, len(x)))
+                signs = planes[len(x)] @ x > 0
                 units.append(x.tobytes())
                 cells.append(int(signs @ (1 << np.arange(PROJECTIONS))))
             yield pa.record_batch(
@@ -210,21 +215,33 @@ def near_vectors(rows: DataFrame, cosine: float = 0.98) -> DataFrame:
     close = apart <= F.col("a.radius") + F.col("b.radius") + float(np.sqrt(2 - 2 * cosine)) + SLACK
     same = (F.col("a.label") == F.col("b.label")) & (F.col("a.width") == F.col("b.width")) & (F.col("a.block") <= F.col("b.block"))
     pairs = a.join(b, same & close).select("a.label", "a.width", F.col("a.block").alias("one"), F.col("b.block").alias("two"))
-    for side in ("one", "two"):
-        tree = blocks.select("label", "width", F.col("block").alias(side), F.col("tree").alias(f"tree_{side}"))
-        pairs = pairs.join(tree, ["label", "width", side])
+    # Blocks are dealt into groups, and a task compares two groups, so a tree travels once for each group it meets.
+    groups = heads.groupBy("label", "width").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
+    group = lambda side: F.pmod(F.xxhash64(side), "groups")
+    cell = ["label", "width", "low", "high"]
+    pairs = stable(
+        pairs.join(groups, ["label", "width"]).select(
+            "label", "width", F.least(group("one"), group("two")).alias("low"), F.greatest(group("one"), group("two")).alias("high"), "one", "two"
+        )
+    )
+    trees = pairs.select(*cell, F.explode(F.array("one", "two")).alias("block")).distinct().join(
+        blocks.select("label", "width", "block", "tree"), ["label", "width", "block"]
+    )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for raw in zip(*(batch.column(name) for name in ("tree_one", "tree_two"))):
-                one, two = (CoverTree(**pickle.loads(x.as_py())) for x in raw)
-                same = one.ids.min() == two.ids.min()
-                count_one, count_two, least = links(one, one if same else two, cosine)
-                ids, counts = (one.ids, count_one) if same else (np.concatenate([one.ids, two.ids]), np.concatenate([count_one, count_two]))
-                linked = np.flatnonzero(counts)
-                yield pa.record_batch([ids[linked], counts[linked].astype(np.int64), ids[least[linked]]], ["id", "n", "reached"])
-
-    found = stable(pairs.select("tree_one", "tree_two").mapInArrow(compare, "id long, n long, reached long"))
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        packed = {block: CoverTree(**pickle.loads(tree)) for block, tree in zip(left.column("block").to_pylist(), left.column("tree").to_pylist())}
+        parts = [(np.zeros(0, np.int64),) * 3]
+        for number, other in zip(right.column("one").to_pylist(), right.column("two").to_pylist()):
+            one, two = packed[number], packed[other]
+            count_one, count_two, least = links(one, two, cosine)
+            ids, counts = (one.ids, count_one) if one is two else (np.concatenate([one.ids, two.ids]), np.concatenate([count_one, count_two]))
+            linked = np.flatnonzero(counts)
+            parts.append((ids[linked], counts[linked].astype(np.int64), ids[least[linked]]))
+        return pa.table([np.concatenate(part) for part in zip(*parts)], ["id", "n", "reached"])
+
+    # The trees come from the pairs, so these need columns of their own to be grouped with them.
+    asked = pairs.select(*[F.col(c).alias(c) for c in pairs.columns])
+    found = stable(trees.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(compare, "id long, n long, reached long"))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     known = components(found.select(F.col("id").alias("a"), F.col("reached").alias("b")))
     judged = classes.join(counts, "id", "left").join(known, "id", "left").select(
