@@ -161,3 +161,54 @@ def restock_forecast(db: "Tables | SparkSession", root: str | None = None) -> Da
     found = db.medicines.select("medicine_id").join(demand, "medicine_id", "left").join(stock_per_medicine(db.stocks), "medicine_id", "left")
     found = found.withColumnRenamed("total_stock", "stock").fillna(0)
     return found.withColumn("shortfall", F.greatest(F.col("forecast") - F.col("stock"), F.lit(0.0)))
+
+
+def sales_report(db: "Tables | SparkSession", root: str | None = None) -> DataFrame:
+    """Units, revenue, buyers and growth per month: in total, by medicine type and by medicine.
+
+    Counts invoiced lines of known medicines, each once. ``growth`` compares a group's revenue with that of the
+    calendar month before; it is null if the group sold nothing then.
+    """
+    db = tables_of(db, root)
+    # One row per month, medicine and buyer, so that a best seller's lines are summed before they meet.
+    bought = (
+        db.purchases.join(invoiced_keys(db), SESSION_KEY, "left_semi")
+        .groupBy(F.trunc("purchase_time", "month").alias("month"), "medicine_id", "customer_id")
+        .agg(F.sum(F.col("purchased_quantity").cast("bigint")).alias("units"), F.sum("total_amt").alias("revenue"))
+        .join(db.medicines.select("medicine_id", "medicine_type"), "medicine_id")
+    )
+    levels = {"all": F.lit("all"), "type": F.col("medicine_type"), "medicine": F.col("medicine_id").cast("string")}
+    groups = F.array(*[F.struct(F.lit(level).alias("level"), item.alias("item")) for level, item in levels.items()])
+    report = (
+        bought.select("month", F.inline(groups), "customer_id", "units", "revenue")
+        .groupBy("month", "level", "item")
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+            F.countDistinct("customer_id").alias("buyers"),
+        )
+    )
+    by_month = Window.partitionBy("level", "item").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("revenue").over(by_month)).cast("double")
+    return report.withColumn("growth", F.when(before != 0, F.col("revenue").cast("double") / before - 1))
+
+
+SALES_REPORT_SQL = """
+WITH sold AS (
+  SELECT date_trunc('month', p.purchase_time)::DATE AS month, p.*, m.medicine_type
+  FROM purchases p JOIN medicines m USING (medicine_id)
+  WHERE EXISTS (SELECT 1 FROM purchase_sessions s JOIN invoices i USING (purchase_session_id)
+                WHERE s.customer_id = p.customer_id AND s.purchase_time = p.purchase_time)),
+grouped AS (
+  SELECT month, 'all' AS level, 'all' AS item, purchased_quantity, total_amt, customer_id FROM sold
+  UNION ALL SELECT month, 'type', medicine_type, purchased_quantity, total_amt, customer_id FROM sold
+  UNION ALL SELECT month, 'medicine', medicine_id::VARCHAR, purchased_quantity, total_amt, customer_id FROM sold),
+report AS (
+  SELECT month, level, item, SUM(purchased_quantity)::BIGINT AS units, SUM(total_amt)::DECIMAL(20,2) AS revenue,
+         COUNT(DISTINCT customer_id) AS buyers
+  FROM grouped GROUP BY ALL)
+SELECT r.*, CASE WHEN b.revenue <> 0 THEN r.revenue::DOUBLE / b.revenue::DOUBLE - 1 END AS growth
+FROM report r LEFT JOIN report b
+  ON b.level = r.level AND b.item = r.item AND b.month = r.month - INTERVAL 1 MONTH
+"""

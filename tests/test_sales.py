@@ -2,13 +2,15 @@ import os
 
 import pytest
 
-from dispensary.operators import customers, orders, sales
+from dispensary.operators import customers, orders, receivables, sales
 from tests.oracle import assert_same
 
 CASES = [
     (sales.also_bought, sales.ALSO_BOUGHT_SQL),
     (sales.expired_sales_recall, sales.EXPIRED_SALES_SQL),
     (sales.expired_stock, sales.EXPIRED_STOCK_SQL),
+    (sales.sales_report, sales.SALES_REPORT_SQL),
+    (receivables.receivables_aging, receivables.RECEIVABLES_AGING_SQL),
     (orders.open_carts, orders.OPEN_CARTS_SQL),
     (customers.customer_account_pages, customers.CUSTOMER_ACCOUNT_PAGES_SQL),
 ]
