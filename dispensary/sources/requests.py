@@ -91,8 +91,8 @@ def decode_bodies(log: DataFrame) -> DataFrame:
     return decode_posts(log.where(F.col("http_method") == "POST").dropDuplicates(["log_id"]))
 
 
-def decode_posts(posts: DataFrame) -> DataFrame:
-    """Decode POST log rows as they come (no de-duplication); works on streams too."""
+def decoded_body() -> tuple[Column, Column]:
+    """(decodable, fields) of a log row's body, read as its content type says."""
     body = F.col("body")
     json_ok, json_fields = _json_fields(body)
     form_ok, form_fields = _form_fields(body)
@@ -103,7 +103,12 @@ def decode_posts(posts: DataFrame) -> DataFrame:
         .when(kind == FORM, form_ok)
         .otherwise(F.lit(False))
     )
-    raw = F.when(kind == JSON, json_fields).otherwise(form_fields)
+    return ok, F.when(kind == JSON, json_fields).otherwise(form_fields)
+
+
+def decode_posts(posts: DataFrame) -> DataFrame:
+    """Decode POST log rows as they come (no de-duplication); works on streams too."""
+    ok, raw = decoded_body()
     ordered = F.transform(
         F.array_sort(raw), lambda f: F.struct(f["name"].alias("name"), f["value"].alias("value"))
     )
