@@ -30,3 +30,14 @@ def test_links_match_all_pairs(spark, monkeypatch):
 
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_trees_take_little_more_room_than_their_vectors(spark):
+    stored = np.random.default_rng(6).standard_normal((300, 64)).astype(np.float32)
+    classes = spark.createDataFrame([(n, "x", 256, x.tobytes(), 1, 0) for n, x in enumerate(stored)], "id long, label string, width int, vector binary, copies long, cell int")
+    [block] = vectors.in_blocks(classes, "f4").collect()
+    assert len(block.tree) < 1.5 * stored.nbytes
+    tree = vectors.CoverTree.unpacked(bytes(block.tree))
+    whole = vectors.CoverTree.of(vectors.units(stored), np.arange(300), np.ones(300, int))
+    assert sorted(tree.ids) == list(range(300)) and np.allclose(tree.vectors, vectors.units(stored)[tree.ids])
+    assert [len(x[1]) for x in tree.levels] == [len(x[1]) for x in whole.levels]
