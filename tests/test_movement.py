@@ -1,9 +1,11 @@
 """How reports move large rows between tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from dispensary.operators import orders
+from dispensary.operators import billing, orders
 from dispensary.sources.tables import SCHEMAS, from_frames
 
 
@@ -19,6 +21,21 @@ def shuffled_joins(spark):
         spark.conf.set(name, value)
 
 
+def moves_of_items(report, capsys) -> int:
+    """How many shuffles carry medicine names or the item arrays made from them."""
+    report.explain(mode="formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange.*\nInput \[\d+\]: \[(.*)\]$", capsys.readouterr().out, re.MULTILINE)
+    assert inputs
+    return sum(bool(re.search(r"medicine_name#|items#|buf#", columns)) for columns in inputs)
+
+
+@pytest.mark.parametrize("report", [billing.invoice_lines])
+def test_items_move_once_per_join_of_their_own(spark, shuffled_joins, capsys, report):
+    db = from_frames(spark, {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
+    # The medicines themselves, the suppliers' names, and the way to the invoice.
+    assert moves_of_items(report(db), capsys) <= 3
+
+
 def test_options_of_a_best_seller_come_from_several_tasks(spark, shuffled_joins, monkeypatch):
     monkeypatch.setattr(orders, "ROWS_PER_PART", 100)
     rows = {
