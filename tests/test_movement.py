@@ -29,7 +29,7 @@ def moves_of_items(report, capsys) -> int:
     return sum(bool(re.search(r"medicine_name#|items#|buf#", columns)) for columns in inputs)
 
 
-@pytest.mark.parametrize("report", [billing.invoice_lines, billing.invoice_register, billing.pending_invoices, billing.pending_quote])
+@pytest.mark.parametrize("report", [billing.invoice_lines, billing.invoice_register, billing.pending_invoices, billing.pending_quote, billing.invoice_documents])
 def test_items_move_once_per_join_of_their_own(spark, shuffled_joins, capsys, report):
     db = from_frames(spark, {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
     # The medicines themselves, the suppliers' names, and the way to the invoice.
