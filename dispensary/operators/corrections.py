@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.ids import stable
-from dispensary.operators.billing import BALANCE, invoice_facts, run_balances
+from dispensary.operators.billing import BALANCE, invoice_facts, invoice_owners, run_balances
 from dispensary.operators.changes import Change, apply_and_write
 from dispensary.operators.orders import SESSION_KEY, session_totals
 from dispensary.sources.tables import Tables
@@ -45,11 +45,12 @@ def correct_double_billing_change(db: Tables) -> Change:
     affected = stable(lines.join(invoices, "customer_id", "full"))
 
     # Balances as billed are needed for the affected customers only.
-    billed = run_balances(invoice_facts(db).join(affected.select("customer_id"), "customer_id", "left_semi"), cuts_from=db.invoices)
+    owners = invoice_owners(db)
+    billed = run_balances(invoice_facts(db).join(affected.select("customer_id"), "customer_id", "left_semi"), owners=owners)
     facts = invoice_facts(db.replace(purchases=purchases)).join(again.select("invoice_no", "_again"), "invoice_no", "left")
     for c in ("amount", "discount"):
         facts = facts.withColumn(c, F.when(F.col("_again"), F.lit(0)).otherwise(F.col(c)).cast(dict(facts.dtypes)[c]))
-    corrected = stable(run_balances(facts.drop("_again"), cuts_from=db.invoices))
+    corrected = stable(run_balances(facts.drop("_again"), owners=owners))
     closing = lambda rows, name: rows.groupBy("customer_id").agg(F.max_by(F.struct("curr_balance"), "invoice_no").alias(name))
     after = closing(corrected, "_after")
     result = affected.join(closing(billed, "_before"), "customer_id", "left").join(after, "customer_id", "left").select(

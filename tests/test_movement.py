@@ -1,11 +1,13 @@
 """How reports move large rows between tasks."""
 
+import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from dispensary.operators import billing, orders
+from dispensary.operators import billing, invoice_changes, orders
 from dispensary.sources.tables import SCHEMAS, from_frames
 
 
@@ -49,3 +51,36 @@ def test_options_of_a_best_seller_come_from_several_tasks(spark, shuffled_joins,
     want = {(n, s, s == n % 7) for n in range(300) for s in (range(6) if n % 50 else [0])}
     assert len(found) == len(want) and {(r.purchase_id, r.supplier_id, r.selected) for r in found} == want
     assert len({r.task for r in found if r.purchase_id % 50}) > 1
+
+
+@pytest.fixture
+def invoiced(spark):
+    """Forty customers with one invoice each, and one more with thirty, every seventh of them without a discount."""
+    owners = [*range(40), *[40] * 30]
+    time = dt.datetime(2025, 1, 1)
+    rows = {
+        "purchases": [(n, time + dt.timedelta(hours=n), owner, 1, None, 1, Decimal(n)) for n, owner in enumerate(owners)],
+        "purchase_sessions": [(n, owner, time + dt.timedelta(hours=n)) for n, owner in enumerate(owners)],
+        "invoices": [(n, time, n, None, Decimal(1) if n % 7 else None, None) for n in range(len(owners))],
+        "customer_accounts": [(n, None, "n", f"{n}@example.com", str(n), None, Decimal(5)) for n in range(41)],
+    }
+    return from_frames(spark, {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in SCHEMAS.items()})
+
+
+def test_only_long_histories_are_cut_into_blocks(spark, invoiced, monkeypatch):
+    whole = billing.balance_ledger(invoiced).collect()
+    cut, scan = [], billing._scan
+    monkeypatch.setattr(billing, "_scan", lambda facts, order, blocks: cut.append(blocks) or scan(facts, order, blocks))
+    for rows_per_block, blocks in ((30, [1]), (8, [1, 4])):
+        monkeypatch.setattr(billing, "ROWS_PER_BLOCK", rows_per_block)
+        cut.clear()
+        assert sorted(billing.balance_ledger(invoiced).collect()) == sorted(whole) and cut == blocks
+
+
+def test_jobs_compute_the_ledger_once(spark, invoiced, monkeypatch):
+    runs, run = [], billing.ledger
+    monkeypatch.setattr(billing, "ledger", lambda db: runs.append(db) or run(db))
+    for job in (invoice_changes.settle_invoices, invoice_changes.issue_invoices):
+        runs.clear()
+        job(invoiced)
+        assert len(runs) == 1
