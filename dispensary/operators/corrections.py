@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.ids import stable
-from dispensary.operators.billing import BALANCE, invoice_facts, invoice_owners, run_balances
+from dispensary.operators.billing import AMOUNT, BALANCE, invoice_facts, invoice_owners, run_balances
 from dispensary.operators.changes import Change, apply_and_write
 from dispensary.operators.orders import SESSION_KEY, session_totals
 from dispensary.sources.tables import Tables
@@ -44,10 +44,16 @@ def correct_double_billing_change(db: Tables) -> Change:
     invoices = again.join(sessions, "purchase_session_id").groupBy("customer_id").agg(F.count("*").alias("repeated_invoices"))
     affected = stable(lines.join(invoices, "customer_id", "full"))
 
+    # A repeated line leaves its first copy behind, so taking its amount off again gives each session the sum of the lines kept.
+    off = dropped.withColumn("total_amt", -F.col("total_amt"))
+    kept = db.replace(purchases=db.purchases.unionByName(off))
+    facts = invoice_facts(kept).join(again.select("invoice_no", "_again"), "invoice_no", "left")
+    facts = stable(facts.select("invoice_no", *SESSION_KEY, "amount", "discount", "paid", "opening", "_again"))
     # Balances as billed are needed for the affected customers only.
     owners = invoice_owners(db)
-    billed = run_balances(invoice_facts(db).join(affected.select("customer_id"), "customer_id", "left_semi"), owners=owners)
-    facts = invoice_facts(db.replace(purchases=purchases)).join(again.select("invoice_no", "_again"), "invoice_no", "left")
+    twice = dropped.where("customer_id is not null and purchase_time is not null").groupBy(*SESSION_KEY).agg(F.sum("total_amt").alias("_twice"))
+    billed = facts.join(affected.select("customer_id"), "customer_id", "left_semi").join(twice, SESSION_KEY, "left")
+    billed = run_balances(billed.withColumn("amount", (F.col("amount") + F.coalesce("_twice", F.lit(0))).cast(AMOUNT)), owners=owners)
     for c in ("amount", "discount"):
         facts = facts.withColumn(c, F.when(F.col("_again"), F.lit(0)).otherwise(F.col(c)).cast(dict(facts.dtypes)[c]))
     corrected = stable(run_balances(facts.drop("_again"), owners=owners))
@@ -70,7 +76,7 @@ def correct_double_billing_change(db: Tables) -> Change:
     )
     tables = {
         "purchases": purchases,
-        "purchase_sessions": session_totals(db.replace(purchases=purchases)).select("purchase_session_id", *SESSION_KEY, "actual_amt_to_pay"),
+        "purchase_sessions": session_totals(kept).select("purchase_session_id", *SESSION_KEY, "actual_amt_to_pay"),
         "invoices": repeated.drop("_again").join(figures, "invoice_no", "left"),
         "customer_accounts": accounts.select(*db.customer_accounts.columns, "balance"),
     }
