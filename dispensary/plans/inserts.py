@@ -11,6 +11,7 @@ from dispensary.functions.ids import stable
 from dispensary.functions.storage import run_folder
 from dispensary.functions.text import timestamp_text
 from dispensary.operators.accounts import change_feedback_change, register_customers_change
+from dispensary.operators.billing import with_ledger
 from dispensary.operators.invoice_changes import issue_invoices_change, pay_sessions_change
 from dispensary.operators.purchase_changes import place_purchases_change
 from dispensary.sources.requests import as_money, field, requests
@@ -54,7 +55,7 @@ def inserted_row_defaults(db: "Tables | SparkSession", root: str | None = None)
 
     Each kind of request is applied alone to the stored tables. The inserted rows themselves are written to a fresh run folder.
     """
-    db = tables_of(db, root)
+    db = with_ledger(tables_of(db, root))
     out, supplied = run_folder(db.spark, "inserted_rows"), []
     for paths, apply, keys in INSERTS:
         change = apply(db)
