@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from dispensary.operators import billing, invoice_changes, orders
+from dispensary.functions import parts
+from dispensary.operators import billing, checks, invoice_changes, orders
 from dispensary.plans import dashboards
 from dispensary.sources.tables import SCHEMAS, from_frames
 
@@ -85,3 +86,23 @@ def test_jobs_compute_the_ledger_once(spark, invoiced, monkeypatch):
         runs.clear()
         job(invoiced)
         assert len(runs) == 1
+
+
+@pytest.fixture
+def few_rows_a_task(monkeypatch):
+    """Tables of some hundred rows are dealt out like large ones."""
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 50)
+
+
+def shares(report, capsys) -> set[int]:
+    """Over how many tasks the rows of a report are dealt on purpose."""
+    report.explain(mode="formatted")
+    return {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)}
+
+
+def test_keys_of_a_longer_table_are_counted_by_more_tasks(spark, few_rows_a_task, capsys):
+    accounts = [(n, None, "n", f"{n % 290}@example.com", str(n), None, None) for n in range(300)]
+    db = from_frames(spark, {name: spark.createDataFrame(accounts if name == "customer_accounts" else [], schema) for name, schema in SCHEMAS.items()})
+    found = checks.check_unique(db)
+    assert {(r.key_name, r.key_value, r.occurrences) for r in found.collect()} == {("email", f"{n}@example.com", 2) for n in range(10)}
+    assert shares(found, capsys) == {6}
