@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dispensary.functions.parts import dealt, tasks_for
 from dispensary.functions.storage import run_folder
 from dispensary.operators.catalog import stock_per_medicine
 from dispensary.operators.orders import SESSION_KEY, invoiced_keys
@@ -170,22 +171,35 @@ def sales_report(db: "Tables | SparkSession", root: str | None = None) -> DataFr
     calendar month before; it is null if the group sold nothing then.
     """
     db = tables_of(db, root)
-    # One row per month, medicine and buyer, so that a best seller's lines are summed before they meet.
-    bought = (
-        db.purchases.join(invoiced_keys(db), SESSION_KEY, "left_semi")
-        .groupBy(F.trunc("purchase_time", "month").alias("month"), "medicine_id", "customer_id")
-        .agg(F.sum(F.col("purchased_quantity").cast("bigint")).alias("units"), F.sum("total_amt").alias("revenue"))
+    tasks = tasks_for(db.purchases.count())
+    lines = (
+        db.purchases.where(F.col("customer_id").isNotNull() & F.col("purchase_time").isNotNull())
+        .select(*SESSION_KEY, "medicine_id", F.col("purchased_quantity").cast("bigint").alias("units"), "total_amt")
         .join(db.medicines.select("medicine_id", "medicine_type"), "medicine_id")
     )
-    levels = {"all": F.lit("all"), "type": F.col("medicine_type"), "medicine": F.col("medicine_id").cast("string")}
-    groups = F.array(*[F.struct(F.lit(level).alias("level"), item.alias("item")) for level, item in levels.items()])
+    sold = dealt(lines, tasks, *SESSION_KEY).join(invoiced_keys(db, tasks), SESSION_KEY, "left_semi")
+    sold = dealt(sold.withColumn("month", F.trunc("purchase_time", "month")), tasks, "month", "customer_id")
+    # A buyer counts at their first line of the month, of a type and of a medicine, so no list of buyers is kept.
+    by_buyer = Window.partitionBy("month", "customer_id").orderBy("medicine_type", "medicine_id")
+    first = F.row_number().over(by_buyer) == 1
+
+    def starts(column: str) -> Column:
+        return first | ~F.lag(column).over(by_buyer).eqNullSafe(F.col(column))
+
+    levels = {
+        "all": (F.lit("all"), first),
+        "type": (F.col("medicine_type"), starts("medicine_type")),
+        "medicine": (F.col("medicine_id").cast("string"), starts("medicine_id")),
+    }
+    groups = [F.struct(F.lit(level).alias("level"), item.alias("item"), new.cast("bigint").alias("buyer")) for level, (item, new) in levels.items()]
     report = (
-        bought.select("month", F.inline(groups), "customer_id", "units", "revenue")
+        sold.withColumn("_groups", F.array(*groups))
+        .select("month", F.inline("_groups"), "units", "total_amt")
         .groupBy("month", "level", "item")
         .agg(
             F.sum("units").alias("units"),
-            F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-            F.countDistinct("customer_id").alias("buyers"),
+            F.sum("total_amt").cast("decimal(20,2)").alias("revenue"),
+            F.sum("buyer").alias("buyers"),
         )
     )
     by_month = Window.partitionBy("level", "item").orderBy("month")

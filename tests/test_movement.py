@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensary.functions import parts
-from dispensary.operators import billing, checks, invoice_changes, orders
+from dispensary.operators import billing, checks, invoice_changes, orders, sales
 from dispensary.plans import dashboards
 from dispensary.sources.tables import SCHEMAS, from_frames
 
@@ -106,3 +106,13 @@ def test_keys_of_a_longer_table_are_counted_by_more_tasks(spark, few_rows_a_task
     found = checks.check_unique(db)
     assert {(r.key_name, r.key_value, r.occurrences) for r in found.collect()} == {("email", f"{n}@example.com", 2) for n in range(10)}
     assert shares(found, capsys) == {6}
+
+
+def test_sales_of_a_longer_table_are_summed_by_more_tasks(spark, few_rows_a_task, invoiced, capsys):
+    lines = invoiced.purchases.unionByName(invoiced.purchases.withColumn("medicine_id", F.lit(2).cast("bigint")))
+    medicines = spark.createDataFrame([(n, "m", "c", None, kind, None, None) for n, kind in ((1, "Tablet"), (2, "Syrup"))], SCHEMAS["medicines"])
+    found = sales.sales_report(invoiced.replace(purchases=lines, medicines=medicines))
+    assert {(r.level, r.item, r.units, r.buyers) for r in found.collect()} == {
+        ("all", "all", 140, 41), ("type", "Tablet", 70, 41), ("type", "Syrup", 70, 41), ("medicine", "1", 70, 41), ("medicine", "2", 70, 41)
+    }
+    assert shares(found, capsys) == {3}
