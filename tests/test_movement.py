@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensary.functions import parts
-from dispensary.operators import billing, checks, invoice_changes, orders, sales
+from dispensary.operators import billing, checks, invoice_changes, orders, sales, stock
 from dispensary.plans import dashboards
 from dispensary.sources.tables import SCHEMAS, from_frames
 
@@ -91,7 +91,8 @@ def test_jobs_compute_the_ledger_once(spark, invoiced, monkeypatch):
 @pytest.fixture
 def few_rows_a_task(monkeypatch):
     """Tables of some hundred rows are dealt out like large ones."""
-    monkeypatch.setattr(parts, "ROWS_PER_TASK", 50)
+    for module in (parts, stock):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 50)
 
 
 def shares(report, capsys) -> set[int]:
@@ -116,3 +117,17 @@ def test_sales_of_a_longer_table_are_summed_by_more_tasks(spark, few_rows_a_task
         ("all", "all", 140, 41), ("type", "Tablet", 70, 41), ("type", "Syrup", 70, 41), ("medicine", "1", 70, 41), ("medicine", "2", 70, 41)
     }
     assert shares(found, capsys) == {3}
+
+
+def test_lines_of_one_pair_are_judged_by_several_tasks(spark, few_rows_a_task):
+    rows = {
+        "purchases": [(n, None, n, medicine, supplier, 1, None) for n, (medicine, supplier) in enumerate([(1, 1)] * 200 + [(1, None)] * 5 + [(1, 2), (2, 1), (3, 1), (None, 1)])],
+        "medicines": [(n, "m", "c", None, "Tablet", None, None) for n in (1, 2)],
+        "stocks": [(1, 1, 1000)],
+    }
+    db = from_frames(spark, {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in SCHEMAS.items()})
+    pairs = {(r.medicine_id, r.supplier_id): r._parts for r in stock.judged_pairs(db, stock._lines(db)).collect()}
+    assert pairs[1, 1] == 4 and {n for pair, n in pairs.items() if pair != (1, 1)} == {1}
+    reasons = {r.purchase_id: r.reason for r in stock.allocate_stock(db).collect()}
+    assert reasons == dict.fromkeys(range(205)) | {205: "no_supplier_stock", 206: "insufficient_total_stock", 207: "medicine_not_found", 208: "medicine_not_found"}
+    assert [(r.sold, r.closing) for r in stock.stock_reconciliation(db).collect()] == [(200, 800)]
