@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispensary.functions.ids import stable
+from dispensary.functions.parts import dealt, tasks_for
 from dispensary.functions.replay import Fold, replay
 from dispensary.operators.changes import Change, apply_and_write
 from dispensary.operators.orders import SESSION_KEY, invoiced_keys
@@ -38,10 +39,11 @@ class FullestShelf(Fold):
 
 def assign_suppliers_change(db: Tables) -> Change:
     """Stock only shrinks, so a line that wants more than any supplier holds at first is never served and stays out of the replay."""
+    tasks = tasks_for(db.purchases.count())
     stocks = stable(allocation(db)[1])
     lines = (
-        db.purchases.where(F.col("supplier_id").isNull())
-        .join(invoiced_keys(db), SESSION_KEY, "left_anti")
+        dealt(db.purchases.where(F.col("supplier_id").isNull()), tasks, *SESSION_KEY)
+        .join(invoiced_keys(db, tasks), SESSION_KEY, "left_anti")
         .join(db.medicines.select("medicine_id"), "medicine_id", "left_semi")
         .select("purchase_id", "medicine_id", F.col("purchased_quantity").cast("bigint").alias("quantity"))
     )
@@ -54,10 +56,11 @@ def assign_suppliers_change(db: Tables) -> Change:
             "purchase_id long, medicine_id long, supplier_id long, stock_left long",
         )
     )
-    chosen = served.select("purchase_id", "supplier_id", "stock_left")
-    result = lines.select("purchase_id").join(chosen, "purchase_id", "left")
+    chosen = dealt(served.select("purchase_id", "supplier_id", "stock_left"), tasks, "purchase_id")
+    result = dealt(lines.select("purchase_id"), tasks, "purchase_id").join(chosen, "purchase_id", "left")
     purchases = (
-        db.purchases.join(chosen.withColumnRenamed("supplier_id", "_chosen"), "purchase_id", "left")
+        dealt(db.purchases, tasks, "purchase_id")
+        .join(chosen.withColumnRenamed("supplier_id", "_chosen"), "purchase_id", "left")
         .withColumn("supplier_id", F.coalesce("supplier_id", "_chosen"))
         .select(*db.purchases.columns)
     )
@@ -99,9 +102,10 @@ def substitute_offers(
         "medicine_id", "medicine_price", "medicine_expiry_date", F.struct("medicine_type", ingredients(F.col("medicine_composition")).alias("parts")).alias("kind")
     )
     refused = decisions.where("reason = 'insufficient_total_stock'").select("purchase_id")
+    asked = db.purchases.select("purchase_id", "medicine_id", F.col("purchased_quantity").alias("quantity"))
     lines = stable(
-        db.purchases.join(refused, "purchase_id", "left_semi")
-        .select("purchase_id", "medicine_id", F.col("purchased_quantity").alias("quantity"))
+        dealt(asked, tasks_for(db.purchases.count()), "purchase_id")
+        .join(refused, "purchase_id", "left_semi")
         .join(medicines.drop("medicine_expiry_date"), "medicine_id", "left")
     )
     # Of each kind only medicines with more stock than all cheaper ones are ever offered: each serves the quantities

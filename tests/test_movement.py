@@ -131,3 +131,16 @@ def test_lines_of_one_pair_are_judged_by_several_tasks(spark, few_rows_a_task):
     reasons = {r.purchase_id: r.reason for r in stock.allocate_stock(db).collect()}
     assert reasons == dict.fromkeys(range(205)) | {205: "no_supplier_stock", 206: "insufficient_total_stock", 207: "medicine_not_found", 208: "medicine_not_found"}
     assert [(r.sold, r.closing) for r in stock.stock_reconciliation(db).collect()] == [(200, 800)]
+
+
+def test_pairs_of_a_longer_table_are_judged_by_more_tasks(spark, few_rows_a_task, capsys):
+    rows = {
+        "purchases": [(n, None, n, n % 20, n % 9, 1, None) for n in range(300)],
+        "medicines": [(n, "m", "c", None, "Tablet", None, None) for n in range(20)],
+        "stocks": [(n % 20, n % 9, 5) for n in range(180)],
+    }
+    db = from_frames(spark, {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in SCHEMAS.items()})
+    closing = stock.closing_stock(db)
+    closing.explain(mode="formatted")
+    assert re.search(r"hashpartitioning\(medicine_id#\w+, supplier_id#\w+, 6\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert [r.stock_quantity for r in closing.collect()].count(3) == 120
