@@ -103,9 +103,10 @@ def substitute_offers(
     )
     refused = decisions.where("reason = 'insufficient_total_stock'").select("purchase_id")
     asked = db.purchases.select("purchase_id", "medicine_id", F.col("purchased_quantity").alias("quantity"))
+    tasks = tasks_for(db.purchases.count())
     lines = stable(
-        dealt(asked, tasks_for(db.purchases.count()), "purchase_id")
-        .join(refused, "purchase_id", "left_semi")
+        dealt(asked, tasks, "purchase_id")
+        .join(dealt(refused, tasks, "purchase_id"), "purchase_id", "left_semi")
         .join(medicines.drop("medicine_expiry_date"), "medicine_id", "left")
     )
     # Of each kind only medicines with more stock than all cheaper ones are ever offered: each serves the quantities
